@@ -277,3 +277,120 @@ def customer_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     real = customers.join(staged_ids, customers["customer_id"] == staged_ids["__id"], "left_semi")
     joined = real.join(load.addresses().withColumnRenamed("address_id", "__aid"), F.col("address_id") == F.col("__aid"))
     return joined.select(*CUSTOMER_ORIG.names)
+
+
+# --- reference SQL ------------------------------------------------------------------------
+
+VARIANT_KEYS_SQL = """
+variant_keys as (
+  select pid, b, l, c, s,
+         (row_number() over (order by pid asc nulls last, b asc nulls last, l asc nulls last,
+                                      c asc nulls last, s asc nulls last))::int as k
+  from (select distinct product_id as pid, brand as b, product_line as l, product_class as c, product_size as s
+        from transaction_orig))
+"""
+
+ADDRESS_KEYS_SQL = """
+address_keys as (
+  select a, p, st, co,
+         (row_number() over (order by a asc nulls last, p asc nulls last, st asc nulls last, co asc nulls last))::int as k
+  from (select distinct address as a, postcode as p, state as st, country as co from customer_orig))
+"""
+
+VARIANT_MATCH_SQL = (
+    "t.product_id is not distinct from v.pid and t.brand is not distinct from v.b and t.product_line is not distinct from v.l "
+    "and t.product_class is not distinct from v.c and t.product_size is not distinct from v.s"
+)
+
+ADDRESS_MATCH_SQL = (
+    "c.address is not distinct from ak.a and c.postcode is not distinct from ak.p "
+    "and c.state is not distinct from ak.st and c.country is not distinct from ak.co"
+)
+
+PRODUCTS_ID_CORR_SQL = f"with {VARIANT_KEYS_SQL} select k as product_id, pid as product_id_old from variant_keys"
+
+PRODUCTS_SQL = (
+    f"with {VARIANT_KEYS_SQL} select k as product_id, b as brand, l as product_line, c as product_class, s as product_size "
+    "from variant_keys"
+)
+
+ADDRESSES_SQL = f"""
+with {ADDRESS_KEYS_SQL}
+select k as address_id, a as address, p as postcode, st as state, co as country from address_keys
+union all select -1, 'UNKNOWN', 'UNKNOWN', 'UNKNOWN', 'UNKNOWN'
+"""
+
+PLACEHOLDER_CUSTOMERS_SQL = """
+select distinct t.customer_id, 'UNKNOWN' as first_name, '' as last_name, 'UNKNOWN' as gender, date '0001-01-01' as dob,
+       '' as job_title, '' as job_industry_category, 'UNKNOWN' as wealth_segment, false as deceased_indicator,
+       false as owns_car, -1 as address_id, -1 as property_valuation
+from transaction_orig t
+where t.customer_id is not null and not exists (select 1 from customer_orig c where c.customer_id = t.customer_id)
+"""
+
+CUSTOMERS_SQL = f"""
+with {ADDRESS_KEYS_SQL}
+select c.customer_id, c.first_name, c.last_name, c.gender, c.dob, c.job_title, c.job_industry_category, c.wealth_segment,
+       c.deceased_indicator = 'Y' as deceased_indicator, c.owns_car = 'Yes' as owns_car, ak.k as address_id, c.property_valuation
+from customer_orig c join address_keys ak on {ADDRESS_MATCH_SQL}
+union all
+{PLACEHOLDER_CUSTOMERS_SQL}
+"""
+
+TRANSACTIONS_SQL = f"""
+with {VARIANT_KEYS_SQL}
+select t.transaction_id, v.k as product_id, t.customer_id, t.transaction_date, t.online_order, t.order_status,
+       t.list_price, t.standard_cost
+from transaction_orig t join variant_keys v on {VARIANT_MATCH_SQL}
+"""
+
+PRODUCT_KEYS_SQL = f"with {VARIANT_KEYS_SQL} select t.*, v.k as product_id_new from transaction_orig t join variant_keys v on {VARIANT_MATCH_SQL}"
+
+ADDRESS_KEYS_ASSIGNED_SQL = f"with {ADDRESS_KEYS_SQL} select c.*, ak.k as address_id from customer_orig c join address_keys ak on {ADDRESS_MATCH_SQL}"
+
+STRICT_PRODUCT_KEYS_SQL = f"""
+with {VARIANT_KEYS_SQL}
+select t.*, coalesce(v.k, 0) as product_id_new from transaction_orig t left join variant_keys v
+  on t.product_id = v.pid and t.brand = v.b and t.product_line = v.l and t.product_class = v.c and t.product_size = v.s
+"""
+
+PRODUCT_KEY_FANOUT_SQL = f"""
+with {VARIANT_KEYS_SQL},
+fan as (select pid, count(*) as new_keys, min(k) as smallest_key, max(k) as largest_key from variant_keys group by pid),
+used as (select product_id, count(*) as rows from transaction_orig group by product_id)
+select f.pid as product_id_old, f.new_keys, f.smallest_key, f.largest_key, u.rows
+from fan f join used u on f.pid is not distinct from u.product_id
+"""
+
+NORMALIZED_COUNTS_SQL = f"""
+select 'products_id_corr' as table_name, count(*) as row_count from ({PRODUCTS_ID_CORR_SQL})
+union all select 'products', count(*) from ({PRODUCTS_SQL})
+union all select 'addresses', count(*) from ({ADDRESSES_SQL})
+union all select 'customers', count(*) from ({CUSTOMERS_SQL})
+union all select 'transactions', count(*) from transaction_orig
+"""
+
+RECONCILE_LOAD_COUNTS_SQL = f"""
+select 'transactions' as label, (select count(*) from ({TRANSACTIONS_SQL})) as actual, (select count(*) from transaction_orig) as expected
+union all select 'customers', (select count(*) from ({CUSTOMERS_SQL})),
+  (select count(*) from customer_orig) + (select count(*) from ({PLACEHOLDER_CUSTOMERS_SQL}))
+union all select 'products', (select count(*) from ({PRODUCTS_SQL})),
+  (select count(*) from (select distinct product_id, brand, product_line, product_class, product_size from transaction_orig))
+union all select 'products_id_corr', (select count(*) from ({PRODUCTS_ID_CORR_SQL})),
+  (select count(*) from (select distinct product_id, brand, product_line, product_class, product_size from transaction_orig))
+union all select 'addresses', (select count(*) from ({ADDRESSES_SQL})),
+  (select count(*) + 1 from (select distinct address, postcode, state, country from customer_orig))
+union all select 'old_product_ids', (select count(distinct product_id) from transaction_orig),
+  (select count(distinct product_id_old) from ({PRODUCTS_ID_CORR_SQL}))
+"""
+
+RECONCILE_LOAD_COUNTS_ORACLE_SQL = f"select label, actual, expected, actual = expected as ok from ({RECONCILE_LOAD_COUNTS_SQL})"
+
+DENORMALIZED_SALES_SQL = "select * from transaction_orig"
+
+CUSTOMER_ROUND_TRIP_SQL = """
+select customer_id, first_name, last_name, gender, dob, job_title, job_industry_category, wealth_segment,
+       deceased_indicator = 'Y' as deceased_indicator, owns_car = 'Yes' as owns_car, address, postcode, state, country,
+       property_valuation
+from customer_orig
+"""
