@@ -68,10 +68,14 @@ def infer_missing_members(
     known = dimension.select(F.col(on).alias("__known")).distinct()
     orphans = used.join(known, used[on] == known["__known"], "left_anti")
     return orphans.select(
-        *[
-            (F.col(on) if f.name == on else F.lit(defaults[f.name])).cast(f.dataType).alias(f.name)
-            for f in dimension.schema.fields
-        ]
+        *[(F.col(on) if f.name == on else F.lit(defaults[f.name])).cast(f.dataType).alias(f.name) for f in dimension.schema.fields]
+    )
+
+
+def placeholder_members(keys: DataFrame, spec: TableSpec, key: str, defaults: Mapping[str, object]) -> DataFrame:
+    """One placeholder row of ``spec`` per key value in ``keys``, other columns from ``defaults``."""
+    return keys.select(
+        *[(F.col(key) if c.name == key else F.lit(defaults[c.name])).cast(c.data_type).alias(c.name) for c in spec.columns]
     )
 
 

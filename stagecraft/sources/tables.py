@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from stagecraft.spec import TableSpec
 
@@ -44,6 +45,15 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a committed Parquet table can be read at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a new Parquet table; refuses to overwrite an existing one."""
     df.write.mode("errorifexists").parquet(path)
