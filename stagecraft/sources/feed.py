@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 # commas or quotes. Written in unrolled form so long lines never recurse deeply.
 FIELD_PATTERN = '"[^"]*(?:""[^"]*)*"|[^,"]*'
 RECORD_PATTERN = f"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*\\z"
-FIELD_EXTRACT_PATTERN = f"(?:^|,)({FIELD_PATTERN})"
+# Applied to the line with a comma put in front, so every match consumes a comma: an
+# empty first field would otherwise be an empty match that the search steps over.
+FIELD_EXTRACT_PATTERN = f",({FIELD_PATTERN})"
 
 INTEGER_PATTERN = "^-?[0-9]+\\z"
 DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
@@ -94,7 +96,7 @@ def parse_lines(feed: DataFrame) -> DataFrame:
         "line_no",
         "line",
         F.col("__body").rlike(RECORD_PATTERN).alias("__well_formed"),
-        F.regexp_extract_all(F.col("__body"), F.lit(FIELD_EXTRACT_PATTERN), 1).alias("__fields"),
+        F.regexp_extract_all(F.concat(F.lit(","), F.col("__body")), F.lit(FIELD_EXTRACT_PATTERN), 1).alias("__fields"),
     )
     fields = {name: _decode(F.element_at(F.col("__fields"), i + 1)) for i, name in enumerate(FEED_FIELDS)}
     raw = split.select(
