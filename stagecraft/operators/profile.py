@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from stagecraft.functions.columns import (
     count_where,
@@ -187,9 +187,11 @@ def text_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact rows, non-NULL and distinct non-NULL values of every column.
 
-    Values of all columns are unpivoted to (column, value as text) and de-duplicated
-    in one shuffle; the text form is one-to-one for every staging type, so distinct
-    counts are exact and text stays byte for byte.
+    Each column's distinct values are counted by its own de-duplicating aggregation
+    over a one-column projection. Parquet is columnar, so the single-column scans
+    together read the same bytes as one scan of the table, values keep their native
+    type (text byte for byte), and map-side partial aggregation shrinks each column
+    before its shuffle. Row and non-NULL counts come from one more aggregation.
     """
     frames = []
     for name, df in tables.items():
@@ -201,9 +203,14 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                 for i, c in enumerate(df.columns)
             ],
         )
-        entries = [F.struct(F.lit(c.lower()).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]
-        values = df.select(F.explode(F.array(*entries)).alias("__e")).select("__e.*").where(F.col("value").isNotNull())
-        distinct = values.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+        distinct = _union(
+            [
+                df.select(F.col(c).alias("__v")).where(F.col("__v").isNotNull()).distinct()
+                .agg(F.count(F.lit(1)).alias("distinct_values"))
+                .select(F.lit(c.lower()).alias("column_name"), "distinct_values")
+                for c in df.columns
+            ]
+        )
         joined = counts_long.join(distinct, "column_name", "left").select(
             F.lit(name).alias("table_name"),
             "column_name",
@@ -215,13 +222,29 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def approx_cardinality(tables: Mapping[str, DataFrame], relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates per column in one pass with no value shuffle."""
+def _sketch_input(df: DataFrame, name: str) -> Column:
+    """A value the HLL sketch accepts, one-to-one with the column's values.
+
+    Integers go in as they are. Everything else goes in as text with a fixed first
+    character, because the sketch ignores empty strings and '' is a real value here.
+    """
+    if isinstance(df.schema[name].dataType, (IntegerType, LongType)):
+        return F.col(name)
+    return F.concat(F.lit("v"), F.col(name).cast("string"))
+
+
+def approx_cardinality(tables: Mapping[str, DataFrame], lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog distinct estimates per column in one pass, with no shuffle of values.
+
+    Each column gets an HLL sketch of 2**lg_config_k buckets (standard error about
+    0.4% at the default 16); sketches merge across partitions, so the cost is one
+    scan and a few kilobytes per column and partition, whatever the cardinality.
+    """
     frames = []
     for name, df in tables.items():
         agg = df.agg(
             F.count(F.lit(1)).alias("rows"),
-            *[F.approx_count_distinct(F.col(c), relative_sd).alias(f"a{i}") for i, c in enumerate(df.columns)],
+            *[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_config_k)).alias(f"a{i}") for i, c in enumerate(df.columns)],
         )
         entries = [
             F.struct(

@@ -326,8 +326,8 @@ COLUMN_DISTINCT_COUNTS_SQL = _sql_union(
 
 
 def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """HyperLogLog distinct estimates for every staging column (about 1% standard error)."""
-    return profile.approx_cardinality(staging_tables(spark, source_dir), relative_sd=0.01)
+    """HyperLogLog distinct estimates for every staging column (about 0.4% standard error)."""
+    return profile.approx_cardinality(staging_tables(spark, source_dir))
 
 
 # --- dependencies and variants -------------------------------------------------------------
