@@ -62,6 +62,23 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, on: Sequence[str], pa
     return keyed.join(parents, cond, "left_anti")
 
 
+def count_orphan_rows(child: DataFrame, parent: DataFrame, on: Sequence[str], parent_on: Sequence[str] | None = None) -> DataFrame:
+    """One-row count of child rows whose fully non-NULL key has no parent.
+
+    The child is first reduced to one row per key with its row count (map-side
+    partial aggregation), so a key holding a large share of the rows costs one row
+    in the anti-join's shuffle instead of all of its rows.
+    """
+    on = list(on)
+    per_key = (
+        child.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on]))
+        .groupBy(*on)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+    )
+    missing = check_foreign_key(per_key, parent, on, parent_on)
+    return missing.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("violations"))
+
+
 def check_type_limits(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """Per text column: longest value in code points, the limit, and values over it.
 
@@ -122,7 +139,7 @@ def validate_tables(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSp
             ]
             frames.append(agg.select(F.explode(F.array(*entries)).alias("__e")).select("__e.*"))
         for fk in spec.foreign_keys:
-            orphans = check_foreign_key(df, tables[fk.parent], fk.columns, fk.parent_columns).agg(F.count(F.lit(1)).alias("violations"))
+            orphans = count_orphan_rows(df, tables[fk.parent], fk.columns, fk.parent_columns)
             frames.append(_violation(name, "foreign_key", ",".join(fk.columns), orphans))
     return _union(frames).where(F.col("violations") > 0).select(*VIOLATION_COLUMNS)
 

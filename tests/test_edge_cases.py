@@ -196,3 +196,11 @@ def test_empty_staging_loads_only_the_unknown_address(spark):
     }
     assert load.violations().count() == 0
     assert profile.missing_value_audit({"transaction_orig": tx}).count() == 0
+
+
+def test_orphan_row_count_matches_row_level_check(spark):
+    from stagecraft.operators.constraints import count_orphan_rows
+
+    child = spark.createDataFrame([(1,)] * 50 + [(3,), (None,), (2,)], "k int")
+    parent = spark.createDataFrame([(2,)], "k int")
+    assert count_orphan_rows(child, parent, ["k"]).collect()[0].violations == check_foreign_key(child, parent, ["k"]).count() == 51
