@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stagecraft.operators import profile
 from stagecraft.operators.constraints import check_not_null as not_null_counts
 from stagecraft.operators.constraints import check_primary_key, check_type_limits as type_limit_report
+from stagecraft.operators.dependencies import dependency_frame
 from stagecraft.operators.graph import connected_components
 from stagecraft.operators.relational import conflict_pairs, filter_blank, filter_equals, filter_null
 from stagecraft.plans.model import (
@@ -521,6 +522,17 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def discover_functional_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every minimal functional dependency among all columns of the staged customers.
+
+    Generalizes the two hand-tested rules (address determines postcode, old product id
+    determines its attributes) to a search over every column set; see
+    :mod:`stagecraft.operators.dependencies`.
+    """
+    customers = read_staging(spark, source_dir, STAGING["customer_orig"])
+    return dependency_frame(customers)
+
+
 # --- combined reports ---------------------------------------------------------------------
 
 

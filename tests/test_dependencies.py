@@ -8,6 +8,7 @@ import random
 import pytest
 
 from stagecraft.operators.dependencies import discover_dependencies
+from conftest import data_root
 
 
 def brute_force(rows, cols):
@@ -51,3 +52,49 @@ def test_minimal_dependencies_match_exhaustive_search(spark, seed):
 def test_constant_column_is_determined_by_the_empty_set(spark):
     df = spark.createDataFrame([(1, "k"), (2, "k"), (2, "k")], "a int, b string")
     assert set(discover_dependencies(df)) == {((), "b")}
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_wide_low_cardinality_table_matches_exhaustive_search(spark, seed):
+    # Many small independent columns make many accidental dependencies and prune
+    # deep into the lattice, where a set may be reachable only through a pruned subset.
+    rnd = random.Random(seed)
+    cols = ["a", "b", "c", "d", "e", "f", "g", "h"]
+    rows = []
+    for _ in range(24):
+        row = [rnd.randrange(2), rnd.randrange(3), rnd.choice([None, 1]), rnd.randrange(4), rnd.randrange(2), rnd.randrange(5)]
+        row.append(row[0] * 10 + row[1])
+        row.append(None if row[2] is None else row[3])
+        rows.append(tuple(row))
+    rows += rows[:3]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in cols))
+    assert set(discover_dependencies(df)) == brute_force(rows, cols)
+
+
+def test_staged_customer_dependencies_hold_and_are_minimal(spark):
+    import os
+
+    import duckdb
+
+    from stagecraft.plans.profiling import discover_functional_dependencies
+
+    source = os.path.join(data_root(), "sf0.001")
+    found = [(tuple(r.determinant), r.dependent) for r in discover_functional_dependencies(spark, source).collect()]
+    assert found
+    con = duckdb.connect()
+    con.execute(f"create view c as select distinct * from read_parquet('{source}/customer_orig.parquet')")
+    cache = {}
+
+    def distinct(cols):
+        key = tuple(sorted(cols))
+        if key not in cache:
+            cache[key] = con.execute(f"select count(*) from (select distinct {', '.join(key) or '1'} from c)").fetchone()[0]
+        return cache[key]
+
+    def holds(x, a):
+        return distinct(x) == distinct((*x, a))
+
+    for x, a in found:
+        assert list(x) == sorted(x) and a not in x
+        assert holds(x, a), (x, a)
+        assert not any(holds(tuple(y for y in x if y != b), a) for b in x), (x, a)
