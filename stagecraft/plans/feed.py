@@ -229,6 +229,21 @@ def feed_placeholder_customers(spark: SparkSession, source_dir: str) -> DataFram
     return placeholder_members(orphans, CUSTOMERS, "customer_id", PLACEHOLDER_CUSTOMER)
 
 
+def feed_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid feed sales whose customer id the staged customers lack, with file and line.
+
+    These are the rows that :func:`feed_placeholder_customers` makes loadable; listing
+    them lets the sender be asked about each one. The staged ids are a distinct key
+    set, and the anti-join keeps every feed row of a frequent customer without
+    collecting them anywhere.
+    """
+    known = read_staging(spark, source_dir, CUSTOMER_ORIG).select("customer_id").distinct()
+    used = valid_feed(spark, source_dir).where(F.col("customer_id").isNotNull())
+    return used.join(known, "customer_id", "left_anti").select(
+        "file_name", "line_no", "transaction_id", "customer_id", "transaction_date"
+    )
+
+
 def feed_late_rows(spark: SparkSession, source_dir: str, allowed_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Valid feed sales dated more than ``allowed_days`` before their file's delivery date."""
     valid = valid_feed(spark, source_dir)

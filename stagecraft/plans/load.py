@@ -205,6 +205,26 @@ def product_key_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def product_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per new product key: how much list price and standard cost vary across its sales.
+
+    The model keeps both prices on the sale, not on the product. This job tests that
+    choice: a product variant whose prices never vary could carry them itself, while
+    one with several prices shows they belong to the sale. Distinct counts ignore NULL.
+    """
+    keyed = RetailLoad.from_dir(spark, source_dir).transactions_with_product_keys("__key")
+    return keyed.groupBy(F.col("__key").alias("product_id")).agg(
+        F.min("product_id").alias("product_id_old"),
+        F.count(F.lit(1)).alias("sales"),
+        F.count_distinct("list_price").alias("list_prices"),
+        F.min("list_price").alias("min_list_price"),
+        F.max("list_price").alias("max_list_price"),
+        F.count_distinct("standard_cost").alias("standard_costs"),
+        F.min("standard_cost").alias("min_standard_cost"),
+        F.max("standard_cost").alias("max_standard_cost"),
+    )
+
+
 def infer_missing_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Placeholder customers for every customer id that sales use but customers lack."""
     return RetailLoad.from_dir(spark, source_dir).placeholder_customers()
@@ -350,6 +370,15 @@ PRODUCT_KEYS_SQL = f"with {VARIANT_KEYS_SQL} select t.*, v.k as product_id_new f
 
 ADDRESS_KEYS_ASSIGNED_SQL = f"with {ADDRESS_KEYS_SQL} select c.*, ak.k as address_id from customer_orig c join address_keys ak on {ADDRESS_MATCH_SQL}"
 
+PRODUCT_PRICE_DRIFT_SQL = f"""
+with {VARIANT_KEYS_SQL}
+select v.k as product_id, min(t.product_id) as product_id_old, count(*) as sales,
+  count(distinct t.list_price) as list_prices, min(t.list_price) as min_list_price, max(t.list_price) as max_list_price,
+  count(distinct t.standard_cost) as standard_costs, min(t.standard_cost) as min_standard_cost, max(t.standard_cost) as max_standard_cost
+from transaction_orig t join variant_keys v on {VARIANT_MATCH_SQL}
+group by v.k
+"""
+
 STRICT_PRODUCT_KEYS_SQL = f"""
 with {VARIANT_KEYS_SQL}
 select t.*, coalesce(v.k, 0) as product_id_new from transaction_orig t left join variant_keys v

@@ -12,7 +12,7 @@ import pytest
 
 from conftest import data_root
 from stagecraft.plans import feed, resume
-from stagecraft.plans.model import TRANSACTION_ORIG
+from stagecraft.plans.model import CUSTOMER_ORIG, TRANSACTION_ORIG
 from stagecraft.sources.feed import FEED_FIELDS, parse_lines
 from stagecraft.sources.staging import read_staging
 
@@ -210,3 +210,23 @@ def test_resume_after_stop_equals_one_shot_merge(spark, scratch):
     want = feed.upsert_feed(staged, feed.valid_feed(spark, source))
     got = third.current()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_orphan_sales_match_python_reading(spark, scale):
+    source = os.path.join(data_root(), scale)
+    known = {r.customer_id for r in read_staging(spark, source, CUSTOMER_ORIG).select("customer_id").collect()}
+    expected = Counter()
+    for r in feed.read_feed(spark, source).collect():
+        if r.line_no == 1:
+            continue
+        result = expected_line(r.line)
+        if result == "skip" or result[0] is not None:
+            continue
+        sale = dict(zip(FEED_FIELDS, result[1]))
+        if sale["customer_id"] is not None and sale["customer_id"] not in known:
+            expected[(r.file_name, r.line_no, sale["transaction_id"], sale["customer_id"], sale["transaction_date"])] += 1
+    got = Counter(tuple(x) for x in feed.feed_orphan_sales(spark, source).collect())
+    assert got == expected
+    placeholders = {r.customer_id for r in feed.feed_placeholder_customers(spark, source).collect()}
+    assert placeholders == {k[3] for k in expected}

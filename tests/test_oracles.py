@@ -51,6 +51,7 @@ PAIRS = {
     "update_product_keys_strict": (load.update_product_keys_strict, load.STRICT_PRODUCT_KEYS_SQL),
     "product_key_fanout": (load.product_key_fanout, load.PRODUCT_KEY_FANOUT_SQL),
     "infer_missing_customers": (load.infer_missing_customers, load.PLACEHOLDER_CUSTOMERS_SQL),
+    "product_price_drift": (load.product_price_drift, load.PRODUCT_PRICE_DRIFT_SQL),
     "reconcile_load_counts": (load.reconcile_load_counts, load.RECONCILE_LOAD_COUNTS_ORACLE_SQL),
     "denormalize_round_trip": (load.denormalize_round_trip, load.DENORMALIZED_SALES_SQL),
     "customer_round_trip": (load.customer_round_trip, load.CUSTOMER_ROUND_TRIP_SQL),
