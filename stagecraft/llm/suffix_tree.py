@@ -40,7 +40,8 @@ PRIOR = 10.0
 DIVERGENCE = 4.0
 END, SPACE = 10, 32
 END_TOKEN = 0
-HELD_COUNTS = 3_000_000
+HELD_COUNTS = 4_000_000
+SLICE_BYTES = 1 << 20
 
 
 def runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,22 +79,21 @@ def count_corpus(docs: DataFrame) -> DataFrame:
     """(kind, key, n) of all packed runs (kind 0) and hashed words with the end mark (kind 1)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {kind: (np.zeros(0, np.int64), np.zeros(0, np.int64)) for kind in (0, 1)}
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {0: [], 1: []}
 
         def report(kind: int) -> pa.RecordBatch:
-            keys, counts = held[kind]
-            held[kind] = (keys[:0], counts[:0])
+            keys, counts = add_up(*map(np.concatenate, zip(*held[kind]))) if held[kind] else (np.zeros(0, np.int64),) * 2
+            held[kind] = []
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(counts)], ["kind", "key", "n"])
 
         for batch in batches:
-            for _, data, offsets in tx.slices(batch["text"]):
+            for _, data, offsets in tx.slices(batch["text"], SLICE_BYTES):
                 data, n = tx.lower_ascii(data), len(offsets) - 1
                 starts, ends, rows = tx.find_words(data, offsets)
                 new = {0: runs(data, starts, ends, rows, n)[0], 1: np.append(word_keys(data, starts, ends), np.full(n, END_TOKEN))}
                 for kind, found in new.items():
-                    keys, counts = np.unique(found, return_counts=True)
-                    held[kind] = add_up(np.append(held[kind][0], keys), np.append(held[kind][1], counts))
-                    if len(held[kind][0]) > HELD_COUNTS:
+                    held[kind].append(np.unique(found, return_counts=True))
+                    if sum(len(keys) for keys, _ in held[kind]) > HELD_COUNTS:
                         yield report(kind)
         yield from map(report, held)
 
@@ -203,7 +203,7 @@ def score_documents(docs: DataFrame, training: DataFrame, folder: str) -> DataFr
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for start, data, offsets in tx.slices(batch["text"]):
+            for start, data, offsets in tx.slices(batch["text"], SLICE_BYTES):
                 data, n = tx.lower_ascii(data), len(offsets) - 1
                 begins, ends, rows = tx.find_words(data, offsets)
                 packed, byte_row = runs(data, begins, ends, rows, n)
