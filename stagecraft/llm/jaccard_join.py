@@ -12,8 +12,9 @@ Li, "Overlap Set Similarity Joins with Theoretical Guarantees", 2018):
 
 Equal sets are one node from the start, so copies never meet each other. The members of a
 list are first compared with its best-connected one only; members that this leaves in
-different components are then compared pair by pair, so no link is missed. Every
-candidate is verified on the whole sets.
+different components are then compared pair by pair, so no link is missed. A bitmap of
+each set bounds the overlap of a candidate pair from above; pairs that pass are verified
+on the whole sets.
 
 Words are lower-cased (A-Z) and separated by ASCII white space. A text of fewer than five
 words is one shingle; a NULL or blank one has none and links with nothing. Shingles and sets
@@ -39,6 +40,7 @@ STAR_ROUNDS = 2
 COMMON_SHINGLES = 200_000
 LARGEST_SMALL_SET = 200
 FILTER_BITS = 1 << 27
+SKETCH_WORDS = 64
 SIMILAR = "5 * least(size_a, size_b) >= 4 * greatest(size_a, size_b)"
 _PLACE = tx.mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -64,8 +66,17 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray], np.n
         yield start, sets, np.array([tx.mix(s.sum(keepdims=True) ^ np.uint64(len(s)))[0] if len(s) else 0 for s in sets], np.uint64).view(np.int64)
 
 
+def sketches(sets: list[np.ndarray]) -> pa.Array:
+    """A bitmap of each set, with the bit of every shingle's hash set."""
+    bits = np.zeros((len(sets), SKETCH_WORDS * 64), np.uint8)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    bits[row, np.concatenate(sets) % np.uint64(SKETCH_WORDS * 64)] = 1
+    words = np.packbits(bits, axis=1).view(np.int64).ravel()
+    return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH_WORDS, words)
+
+
 def measure_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, node (hash of the set, NULL if empty) and size of every row.
+    """doc_id, node (hash of the set, NULL if empty), size and sketch (bitmap) of every row.
 
     Some rows also carry shingles that several sets nearby have in common, with counts.
     """
@@ -78,10 +89,10 @@ def measure_sets(docs: DataFrame) -> DataFrame:
                 often = np.flatnonzero(counts >= 3)
                 more = lambda values: pa.array([values[often].view(np.int64).tolist(), *[None] * (len(sets) - 1)], pa.list_(pa.int64()))
                 sizes = np.array([len(s) for s in sets])
-                columns = [batch["doc_id"].slice(start, len(sets)), pa.array(nodes, mask=sizes == 0), pa.array(sizes), more(keys), more(counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "size", "common", "counts"])
+                columns = [batch["doc_id"].slice(start, len(sets)), pa.array(nodes, mask=sizes == 0), pa.array(sizes), sketches(sets), more(keys), more(counts)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "size", "sketch", "common", "counts"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, node long, size long, common array<long>, counts array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, node long, size long, sketch array<long>, common array<long>, counts array<long>")
 
 
 def common_shingles(measured: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -174,6 +185,18 @@ def sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(select, "node long, shingles array<long>").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
+def may_be_similar(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose bitmaps leave room for enough common shingles.
+
+    Each bit that only one set has is a shingle that the other lacks.
+    """
+    with_a = pairs.join(drawn.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("of_a")), "a")
+    with_both = with_a.join(drawn.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("of_b")), "b")
+    lacking = "aggregate(zip_with({}, {}, (x, y) -> bit_count(x & ~y)), 0, (sum, n) -> sum + n)"
+    room = F.least(F.col("size_a") - F.expr(lacking.format("of_a", "of_b")), F.col("size_b") - F.expr(lacking.format("of_b", "of_a")))
+    return with_both.where(9 * room >= 4 * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
     with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -193,7 +216,7 @@ def similar_components(docs: DataFrame, folder: str) -> DataFrame:
     measured = kept(measure_sets(docs), "sets")
     shared = kept(shared_signatures(signatures(docs, common_shingles(measured), boundary(measured))), "signatures")
     degree = shared.groupBy("node").agg(F.count("*").alias("degree"))
-    sets = kept(sets_of(docs, degree.select("node")), "shingles")
+    drawn = kept(measured.select("node", "size", "sketch").join(degree, "node", "left_semi").dropDuplicates(["node"]), "sketches")
     components = degree.select("node", F.col("node").alias("component"), "degree")
     links = tested = spark.createDataFrame([], "a long, b long")
     for turn in range(STAR_ROUNDS + 1):
@@ -210,10 +233,13 @@ def similar_components(docs: DataFrame, folder: str) -> DataFrame:
         else:
             mine = mine.join(split.select("key"), "key", "left_semi")
             pairs = mine.join(mine.toDF("key", "y", "size_b", "of_y"), "key").where("of_x < of_y")
-        pairs = kept(pairs.where(SIMILAR).select(*ends).distinct().join(tested, ["a", "b"], "left_anti"), f"pairs-{turn}")
+        pairs = may_be_similar(pairs.where(SIMILAR).select(*ends).distinct(), drawn)
+        pairs = kept(pairs.join(tested, ["a", "b"], "left_anti"), f"pairs-{turn}")
         if pairs.isEmpty():
             continue
         tested = tested.union(pairs)
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = kept(sets_of(docs, nodes), f"shingles-{turn}")
         links = links.union(kept(verified(pairs, sets), f"links-{turn}"))
         found = connected_components(links, "a", "b")
         components = degree.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "degree")
