@@ -219,8 +219,8 @@ def score_documents(docs: DataFrame, training: DataFrame, folder: str) -> DataFr
                     "held_out": batch["held_out"].slice(start, n),
                     "n_tokens": pa.array(np.bincount(rows, minlength=n)),
                     "n_common": pa.array(np.bincount(rows[known], minlength=n)),
-                    "common_score": pa.array(np.bincount(rows[known], np.log10(count[known] + 0.1), n)),
-                    "score": pa.array(np.bincount(byte_row, tree.score(packed), n)),
+                    "common_score": pa.array(np.bincount(rows[known], np.log10(count[known] + 0.1), n).astype(float)),
+                    "score": pa.array(np.bincount(byte_row, tree.score(packed), n).astype(float)),
                     "rare": pa.ListArray.from_arrays(cuts.astype(np.int32), keys[rare]),
                 }
                 row += n
