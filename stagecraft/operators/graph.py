@@ -42,11 +42,11 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(neighbours.unionByName(centre), "a", "b")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node that has at least one edge; component is the smallest node."""
     checkpoint_root(edges.sparkSession)
     e = _canonical(edges, src, dst).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
         new_side = nxt.withColumn("__new", F.lit(True))
         old_side = e.withColumn("__old", F.lit(True))
@@ -59,8 +59,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         e = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     members = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
     centres = e.select(F.col("u").alias("node"), F.col("u").alias("component"))
     return members.unionByName(centres).distinct()

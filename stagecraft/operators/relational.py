@@ -23,16 +23,6 @@ class DuplicateMatchError(ValueError):
 # --- projections and filters -------------------------------------------------------
 
 
-def project(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Pick, reorder and rename columns: ``{new_name: old_name}``."""
-    return df.select(*[F.col(old).alias(new) for new, old in mapping.items()])
-
-
-def tag_literals(df: DataFrame, **tags: object) -> DataFrame:
-    """One row per input row holding only constant, named columns."""
-    return df.select(*[F.lit(value).alias(name) for name, value in tags.items()])
-
-
 def filter_equals(df: DataFrame, column: str, value: object) -> DataFrame:
     """Rows where the column equals the value; reaches the scan as a pushed filter."""
     return df.where(F.col(column) == F.lit(value))
@@ -52,33 +42,9 @@ def add_column_default(df: DataFrame, name: str, dtype: str, default: object) ->
     return df.withColumn(name, F.lit(default).cast(dtype))
 
 
-def derived_table(df: DataFrame, alias: str) -> DataFrame:
-    """Name a query result so a later query can refer to its columns."""
-    return df.alias(alias)
-
-
 # --- aggregates ------------------------------------------------------------------
 
 
-def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def count_distinct(df: DataFrame, column: str, name: str = "distinct_values") -> DataFrame:
-    """Exact number of distinct non-NULL values; an estimate could never prove a key."""
-    return df.agg(F.count_distinct(F.col(column)).alias(name))
-
-
-def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct tuples; NULL equals NULL as in SQL DISTINCT."""
-    return df.select(*columns).distinct()
-
-
-def exists_probe(df: DataFrame, predicate: Column, **tags: object) -> DataFrame:
-    """One row of tags if any row matches the predicate, else no row."""
-    return tag_literals(df.where(predicate).limit(1), **tags)
-
-
 # --- sorts and set operations ------------------------------------------------------
 
 
@@ -87,11 +53,6 @@ def order_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.orderBy(*ascending_nulls_last(columns))
 
 
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Concatenate by position, keeping duplicates; the first input names the columns."""
-    return reduce(DataFrame.union, dfs)
-
-
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     """SQL EXCEPT: distinct left rows absent from right, NULL matching NULL."""
     return left.subtract(right)

@@ -60,9 +60,10 @@ def import_feed(parsed: DataFrame, output_dir: str) -> tuple[DataFrame, DataFram
     and split a single time and both outputs are committed by the same job.
     """
     outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    parsed.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(output_dir)
+    marked = parsed.withColumn("outcome", outcome)
+    marked.write.mode("errorifexists").partitionBy("outcome").parquet(output_dir)
     spark = parsed.sparkSession
-    table = spark.read.parquet(output_dir)
+    table = spark.read.schema(marked.schema).parquet(output_dir)  # without a line there is no file to infer it from
     return (
         table.where(F.col("outcome") == "valid").select(*VALID_COLUMNS),
         table.where(F.col("outcome") == "rejected").select(*QUARANTINE_COLUMNS),

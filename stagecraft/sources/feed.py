@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One CSV field: a quoted field (quotes doubled inside) or an unquoted run without
-# commas or quotes. Written in unrolled form so long lines never recurse deeply.
-FIELD_PATTERN = '"[^"]*(?:""[^"]*)*"|[^,"]*'
-RECORD_PATTERN = f"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*\\z"
+# commas or quotes. Possessive throughout, so that lines of any length and number of
+# fields are matched without recursion.
+FIELD_PATTERN = '"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+RECORD_PATTERN = f"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\\z"
 # Applied to the line with a comma put in front, so every match consumes a comma: an
 # empty first field would otherwise be an empty match that the search steps over.
 FIELD_EXTRACT_PATTERN = f",({FIELD_PATTERN})"

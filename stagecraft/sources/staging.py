@@ -41,11 +41,12 @@ def import_file(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "par
 
     CSV is read with the declared schema, a header line, FAILFAST on malformed
     records and ``\\N`` as the NULL marker, so an empty quoted field stays ``''``
-    while leading zeros in text columns survive. Extra reader options pass through.
+    while leading zeros in text columns survive. A header whose names or order differ
+    from the declaration fails the read. Extra reader options pass through.
     """
     reader = spark.read.schema(spec.schema)
     if fmt == "csv":
-        opts = {"header": "true", "mode": "FAILFAST", "nullValue": "\\N", "emptyValue": ""}
+        opts = {"header": "true", "mode": "FAILFAST", "nullValue": "\\N", "emptyValue": "", "enforceSchema": "false"}
         opts.update(options)
         return reader.options(**opts).csv(path).select(*spec.names)
     return reader.options(**options).format(fmt).load(path).select(*spec.names)

@@ -41,13 +41,11 @@ FEED_SCHEMA = "file_name string, line_no bigint, line string"
 CURRENT_COLUMNS = ["transaction_id", "file_name", "line_no", *[c for c in VALID_COLUMNS if c not in ("file_name", "line_no", "transaction_id")]]
 
 
-def feed_line_stream(spark: SparkSession, source_path: str, files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+def feed_line_stream(spark: SparkSession, source_path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of feed lines from Parquet files under ``source_path``."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source_path)
 
 
@@ -186,8 +184,11 @@ def stream_file_status(lines: DataFrame, work_dir: str) -> KeyedBatchSink:
 
 
 def _feed_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The folder's ``transaction_feed.parquet`` table as a stream (a file source watches folders)."""
-    return feed_line_stream(spark, source_dir, files_per_trigger=1, glob="transaction_feed.parquet")
+    """The folder's ``transaction_feed.parquet`` as a stream, be it one file or a folder of part files.
+
+    A stream watches folders and patterns, not single files, so the name is given as a pattern.
+    """
+    return feed_line_stream(spark, f"{source_dir}/transaction_feed.parque[t]", files_per_trigger=1)
 
 
 def stream_feed_transactions(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:

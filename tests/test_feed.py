@@ -230,3 +230,25 @@ def test_orphan_sales_match_python_reading(spark, scale):
     assert got == expected
     placeholders = {r.customer_id for r in feed.feed_placeholder_customers(spark, source).collect()}
     assert placeholders == {k[3] for k in expected}
+
+
+def test_very_long_lines_are_quarantined(spark):
+    # Made-up broken lines: far too many fields, and one field of doubled quotes.
+    lines = ["," * 300_000, '"' + '""' * 100_000 + '"']
+    table = spark.createDataFrame([("txn_20260101_p000_0000.csv", i + 2, x) for i, x in enumerate(lines)], "file_name string, line_no bigint, line string")
+    assert [r.reason for r in parse_lines(table).collect()] == ["field_count", "field_count"]
+
+
+def test_feed_with_only_a_header_gives_empty_tables(spark, scratch):
+    header = spark.createDataFrame([("txn_20260101_p000_0000.csv", 1, ",".join(FEED_FIELDS))], "file_name string, line_no bigint, line string")
+    valid, rejected = feed.import_feed(parse_lines(header), os.path.join(scratch, "import"))
+    assert valid.count() == rejected.count() == 0
+
+
+def test_stream_reads_a_table_of_part_files(spark, scratch):
+    from stagecraft.streaming import feed_stream
+
+    source = os.path.join(data_root(), "sf0.001")
+    spark.read.parquet(f"{source}/transaction_feed.parquet").repartition(3).write.parquet(f"{scratch}/transaction_feed.parquet")
+    ours, theirs = (Counter(map(tuple, feed_stream.stream_feed_file_status(spark, d).collect())) for d in (scratch, source))
+    assert ours == theirs and ours
