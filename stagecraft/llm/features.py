@@ -117,6 +117,8 @@ def collect_counts(sample: DataFrame, features: Features) -> tuple[list[np.ndarr
         for b in batches:
             yield pa.RecordBatch.from_arrays([b["doc_id"], features.counts(b["text"]), b["label"]], ["doc_id", "counts", "label"])
 
-    found = sample.mapInArrow(count, "doc_id long, counts binary, label int").toArrow().sort_by([("doc_id", "ascending")])
-    pairs = [np.frombuffer(x, np.uint32).reshape(-1, 2) for x in found["counts"].to_pylist()]
-    return pairs, found["label"].to_numpy().astype(np.float32)
+    found = sample.mapInArrow(count, "doc_id long, counts binary, label int").toArrow()
+    # Views of Arrow's own buffers: the sample is held once.
+    pairs = [np.frombuffer(x.as_buffer(), np.uint32).reshape(-1, 2) for x in found["counts"]]
+    order = np.argsort(found["doc_id"].to_numpy())
+    return [pairs[i] for i in order], found["label"].to_numpy().astype(np.float32)[order]

@@ -60,12 +60,13 @@ def fit(pairs: list[np.ndarray], labels: np.ndarray, features: Features, dims: i
     if len(np.unique(labels)) < 2:
         share = float(np.clip(labels.mean(), 0.01, 0.99)) if len(labels) else 0.5
         return QualityModel(features, np.zeros(1 << features.bits), float(np.log(share / (1 - share))))
-    examples = [(p[:, 0], (p[:, 1] / p[:, 1].sum()).astype(np.float32), int(y)) for p, y in zip(pairs, labels) if len(p)]
+    examples = [(p, int(y)) for p, y in zip(pairs, labels) if len(p)]
     steps = epochs * len(examples)
     for step in range(steps):
         if step % len(examples) == 0:
             order = rng.permutation(len(examples))
-        buckets, weights, label = examples[order[step % len(examples)]]
+        pair, label = examples[order[step % len(examples)]]
+        buckets, weights = pair[:, 0], (pair[:, 1] / pair[:, 1].sum()).astype(np.float32)
         mean = weights @ vectors[buckets]
         logits = mean @ output + bias
         error = np.exp(logits - logits.max())

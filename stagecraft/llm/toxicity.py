@@ -62,13 +62,13 @@ def fit(pairs: list[np.ndarray], labels: np.ndarray, features: Features, epochs:
         seen[int(y), p[:, 0]] += 1
     balance = np.sqrt((labels == 0).sum() / (labels == 1).sum())
     ratio = np.log(seen[1] / seen[1].sum()) - np.log(seen[0] / seen[0].sum())
-    examples = [(p[:, 0], p[:, 1] / np.sqrt(max(p[:, 1].sum(), 1)) * ratio[p[:, 0]], float(y)) for p, y in zip(pairs, labels)]
     weights, bias = np.zeros(size), 0.0
     rng = np.random.default_rng(seed)
     for epoch in range(epochs):
         step = rate / (1 + epoch)
-        for i in rng.permutation(len(examples)):
-            buckets, x, y = examples[i]
+        for i in rng.permutation(len(pairs)):
+            buckets, times, y = pairs[i][:, 0], pairs[i][:, 1], float(labels[i])
+            x = times / np.sqrt(max(times.sum(), 1)) * ratio[buckets]
             error = 1 / (1 + np.exp(-np.clip(weights[buckets] @ x + bias, -500, 500))) - y
             error *= balance if y else 1
             weights[buckets] -= step * (error * x + decay * weights[buckets])
