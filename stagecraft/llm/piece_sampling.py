@@ -17,6 +17,7 @@ texts get equal pieces. Only the key and text columns of the input play a part.
 from __future__ import annotations
 
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -31,6 +32,9 @@ from stagecraft.llm.text import mix, slices
 MARK = "\u2581"  # stands for a space inside pieces
 NO_PIECE = "\ue000"  # takes the place of a MARK in the text itself, which no piece may match
 BYTE_COST = 14.0
+BLOCK_WORDS = 16_000  # distinct words whose lattices are worked on at once; small enough for the processor's cache
+WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")  # no piece has a mark after another character
+SAMPLED_BYTES = 8 << 20  # longer slices of text repeat more words, which then share a lattice
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -95,19 +99,6 @@ def load(path: str, sharpness: float) -> Pieces:
     return Pieces(path, sharpness)
 
 
-def split_words(line: str) -> list[str]:
-    """Cut before every mark that follows another character; pieces never reach across."""
-    first, *rest = line.split(MARK)
-    words, run = [first] if first else [], MARK
-    for word in rest:
-        if word:
-            words.append(run + word)
-            run = MARK
-        else:
-            run += MARK
-    return words + [run[1:]] if len(run) > 1 else words
-
-
 def lattice(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Forward-filter the lattices of distinct words laid end to end.
 
@@ -128,13 +119,19 @@ def lattice(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, n
     bare = np.flatnonzero(bare)
     start, end = np.concatenate([start, bare]), np.concatenate([end, bare + 1])
     piece, cost = np.concatenate([piece, np.full(len(bare), -1)]), np.concatenate([pieces.cost[piece], np.full(len(bare), BYTE_COST)])
-    order = np.argsort(end * (n + 1) + start)
+    first_edge = np.concatenate(([0], np.cumsum(np.bincount(end, minlength=n + 1))))
+    order = np.empty(len(end), np.int64)
+    taken = first_edge[:-1].copy()
+    by_size = np.flatnonzero(np.diff(end - start, prepend=-1))
+    for a, b in zip(by_size, np.append(by_size[1:], len(end))):  # edges of one size end at different places
+        order[taken[end[a:b]]] = np.arange(a, b)
+        taken[end[a:b]] += 1
     start, end, piece, cost = start[order], end[order], piece[order], cost[order]
     depth = end - begins[word[end - 1]]
     # Places at equal distance from the start of their words are summed together.
     total = np.zeros(n + 1)
     reach = np.zeros(len(end))
-    by_depth = np.argsort(depth * len(end) + np.arange(len(end)))
+    by_depth = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")
     cuts = np.flatnonzero(np.diff(depth[by_depth], prepend=-1))
     at_start = start == begins[word[end - 1]]
     for a, b in zip(cuts, np.append(cuts[1:], len(by_depth))):
@@ -148,7 +145,6 @@ def lattice(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, n
         sums = np.add.reduceat(odds, first)
         total[places[first]] = top + np.log(sums)
         reach[edges] = odds / np.repeat(sums, sizes)
-    first_edge = np.searchsorted(end, np.arange(n + 2))
     running = np.cumsum(reach)
     before = np.concatenate(([0.0], running))[first_edge[end]]
     return begins, start, piece, first_edge, end + np.minimum(running - before, 1 - 1e-9)
@@ -157,29 +153,32 @@ def lattice(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, n
 def sample(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
     """Draw a segmentation for every text."""
     lines = [MARK + text.replace(MARK, NO_PIECE).replace(" ", MARK) if text else "" for text in texts]
-    words = [word for line in lines for word in split_words(line)]
+    words = [word for line in lines for word in WORD.findall(line)]
     if not words:
         return [np.zeros(0, np.int32) for _ in texts]
     numbers, distinct = pd.factorize(np.array(words, object))
-    begins, start, piece, first_edge, marks = lattice(list(distinct), pieces)
-    lengths = np.diff(begins)[numbers]
-    shift = np.concatenate(([0], np.cumsum(lengths)[:-1])) - begins[numbers]  # from lattice to text places
+    word_begins = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))))
     line_begins = np.concatenate(([0], np.cumsum([len(line) for line in lines])))
-    drawn = np.full(int(line_begins[-1]), -2, np.int64)
-    active = np.arange(len(words))
-    place = begins[numbers] + lengths
+    drawn = np.full(int(line_begins[-1]), -2, np.int32)
     seed = np.repeat(mix(keys.astype(np.uint64)), np.diff(line_begins))
     here = np.arange(len(seed), dtype=np.uint64) - np.repeat(line_begins[:-1], np.diff(line_begins)).astype(np.uint64)
-    chance = (mix(seed ^ (here * np.uint64(0x9E3779B97F4A7C15))) >> np.uint64(11)) * 2.0**-53
-    while len(active):
-        u = chance[place + shift[active] - 1]
-        edge = np.minimum(np.searchsorted(marks, place + u, "right"), first_edge[place + 1] - 1)
-        place = start[edge]
-        drawn[place + shift[active]] = piece[edge]
-        left = place > begins[numbers[active]]
-        active, place = active[left], place[left]
+    chance = (mix(seed ^ (here * STEP)) >> np.uint64(11)) * 2.0**-53
+    by_number = np.argsort(numbers)
+    blocks = np.arange(0, len(distinct), BLOCK_WORDS)
+    for block, active in zip(blocks, np.split(by_number, np.searchsorted(numbers[by_number], blocks[1:]))):
+        begins, start, piece, first_edge, marks = lattice(list(distinct[block : block + BLOCK_WORDS]), pieces)
+        first = begins[numbers[active] - block]
+        place = begins[numbers[active] - block + 1]
+        shift = word_begins[active] - first  # from lattice to text places
+        while len(place):
+            u = chance[place + shift - 1]
+            edge = np.minimum(np.searchsorted(marks, place + u, "right"), first_edge[place + 1] - 1)
+            place = start[edge]
+            drawn[place + shift] = piece[edge]
+            left = place > first
+            first, place, shift = first[left], place[left], shift[left]
     at = np.flatnonzero(drawn > -2)
-    ids = drawn[at].astype(np.int32)
+    ids = drawn[at]
     cuts = np.searchsorted(at, line_begins)
     bare = np.flatnonzero(ids == -1)
     if len(bare):
@@ -200,7 +199,7 @@ def sampled_pieces(text: str, key: str, model_file: str, sharpness: float = 1.0,
     @F.arrow_udf("array<int>")
     def segment(texts: pa.Array, keys: pa.Array) -> pa.Array:
         pieces, seeds, found = load(model_file, sharpness), keys.to_numpy(), []
-        for first, _, offsets in slices(texts):
+        for first, _, offsets in slices(texts, SAMPLED_BYTES):
             last = first + len(offsets) - 1
             found += sample([text or "" for text in texts[first:last].to_pylist()], seeds[first:last], pieces)
         ends = np.concatenate(([0], np.cumsum([len(ids) for ids in found]))).astype(np.int32)
