@@ -34,7 +34,6 @@ NO_PIECE = "\ue000"  # takes the place of a MARK in the text itself, which no pi
 BYTE_COST = 14.0
 BLOCK_WORDS = 16_000  # distinct words whose lattices are worked on at once; small enough for the processor's cache
 WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")  # no piece has a mark after another character
-SAMPLED_BYTES = 8 << 20  # longer slices of text repeat more words, which then share a lattice
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -153,16 +152,16 @@ def lattice(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, n
 def sample(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
     """Draw a segmentation for every text."""
     lines = [MARK + text.replace(MARK, NO_PIECE).replace(" ", MARK) if text else "" for text in texts]
-    words = [word for line in lines for word in WORD.findall(line)]
+    by_line = [WORD.findall(line) for line in lines]
+    words = [word for found in by_line for word in found]
     if not words:
         return [np.zeros(0, np.int32) for _ in texts]
     numbers, distinct = pd.factorize(np.array(words, object))
     word_begins = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))))
     line_begins = np.concatenate(([0], np.cumsum([len(line) for line in lines])))
     drawn = np.full(int(line_begins[-1]), -2, np.int32)
-    seed = np.repeat(mix(keys.astype(np.uint64)), np.diff(line_begins))
-    here = np.arange(len(seed), dtype=np.uint64) - np.repeat(line_begins[:-1], np.diff(line_begins)).astype(np.uint64)
-    chance = (mix(seed ^ (here * STEP)) >> np.uint64(11)) * 2.0**-53
+    line_of = np.repeat(np.arange(len(lines)), [len(found) for found in by_line])
+    seeds = mix(keys.astype(np.uint64))
     by_number = np.argsort(numbers)
     blocks = np.arange(0, len(distinct), BLOCK_WORDS)
     for block, active in zip(blocks, np.split(by_number, np.searchsorted(numbers[by_number], blocks[1:]))):
@@ -170,13 +169,15 @@ def sample(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarra
         first = begins[numbers[active] - block]
         place = begins[numbers[active] - block + 1]
         shift = word_begins[active] - first  # from lattice to text places
+        line = line_of[active]
         while len(place):
-            u = chance[place + shift - 1]
+            here = (place + shift - 1 - line_begins[line]).astype(np.uint64)
+            u = (mix(seeds[line] ^ (here * STEP)) >> np.uint64(11)) * 2.0**-53
             edge = np.minimum(np.searchsorted(marks, place + u, "right"), first_edge[place + 1] - 1)
             place = start[edge]
             drawn[place + shift] = piece[edge]
             left = place > first
-            first, place, shift = first[left], place[left], shift[left]
+            first, place, shift, line = first[left], place[left], shift[left], line[left]
     at = np.flatnonzero(drawn > -2)
     ids = drawn[at]
     cuts = np.searchsorted(at, line_begins)
@@ -199,7 +200,7 @@ def sampled_pieces(text: str, key: str, model_file: str, sharpness: float = 1.0,
     @F.arrow_udf("array<int>")
     def segment(texts: pa.Array, keys: pa.Array) -> pa.Array:
         pieces, seeds, found = load(model_file, sharpness), keys.to_numpy(), []
-        for first, _, offsets in slices(texts, SAMPLED_BYTES):
+        for first, _, offsets in slices(texts):
             last = first + len(offsets) - 1
             found += sample([text or "" for text in texts[first:last].to_pylist()], seeds[first:last], pieces)
         ends = np.concatenate(([0], np.cumsum([len(ids) for ids in found]))).astype(np.int32)
@@ -214,7 +215,8 @@ def decoded_text(ids: str, model_file: str, sharpness: float = 1.0) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         pieces = load(model_file, sharpness)
-        return pa.array([pieces.decode(ids) for ids in rows.to_pylist()], pa.string())
+        ids, cuts = rows.values.to_numpy(), rows.offsets.to_pylist()
+        return pa.array([pieces.decode(ids[a:b].tolist()) for a, b in zip(cuts[:-1], cuts[1:])], pa.string())
 
     return decode(F.col(ids))
 
