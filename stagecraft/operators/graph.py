@@ -10,7 +10,7 @@ with the logarithm of the component diameter, not with the data size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stagecraft.session import checkpoint_root
@@ -42,23 +42,22 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(neighbours.unionByName(centre), "a", "b")
 
 
+def _fingerprint(e: DataFrame) -> Row:
+    """Count and two 64-bit hashes of the distinct edges: tells a change without a join."""
+    return e.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u", F.lit(1)))).first()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node that has at least one edge; component is the smallest node."""
     checkpoint_root(edges.sparkSession)
     e = _canonical(edges, src, dst).checkpoint(eager=True)
+    before = _fingerprint(e)
     while True:
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        new_side = nxt.withColumn("__new", F.lit(True))
-        old_side = e.withColumn("__old", F.lit(True))
-        changed = (
-            new_side.join(old_side, ["u", "v"], "full_outer")
-            .where(F.col("__new").isNull() | F.col("__old").isNull())
-            .limit(1)
-            .count()
-        )
-        e = nxt
-        if changed == 0:
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        after = _fingerprint(e)
+        if after == before:
             break
+        before = after
     members = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
     centres = e.select(F.col("u").alias("node"), F.col("u").alias("component"))
     return members.unionByName(centres).distinct()
