@@ -10,8 +10,12 @@ on the ids the feed mentions.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stagecraft.functions.columns import any_differs, null_safe_match
 from stagecraft.operators.constraints import assert_primary_key
@@ -22,7 +26,7 @@ from stagecraft.plans.model import CUSTOMER_ORIG, CUSTOMERS, PLACEHOLDER_CUSTOME
 from stagecraft.session import new_work_dir
 from stagecraft.sources.feed import QUARANTINE_COLUMNS, VALID_COLUMNS, file_date, parse_lines
 from stagecraft.sources.staging import read_staging, table_path
-from stagecraft.sources.tables import table_exists
+from stagecraft.sources.tables import commit_version, committed_versions
 
 FEED_SCHEMA = "file_name string, line_no bigint, line string"
 MANIFEST_SCHEMA = "file_name string, sender string, delivered_at timestamp_ntz, expected_lines bigint"
@@ -142,33 +146,53 @@ def latest_versions(valid: DataFrame) -> DataFrame:
     return valid.groupBy("transaction_id").agg(winner.alias("__w")).select("__w.*")
 
 
-def upsert_feed(staged: DataFrame, valid: DataFrame) -> DataFrame:
+def upsert_feed(staged: DataFrame, valid: DataFrame, columns: Sequence[str] = SALE_COLUMNS) -> DataFrame:
     """Staged rows the feed never mentions, plus the latest feed version of every feed id."""
-    winners = latest_versions(valid).select(*SALE_COLUMNS)
+    winners = latest_versions(valid).select(*columns)
     untouched = staged.join(winners.select("transaction_id"), "transaction_id", "left_anti")
-    return untouched.unionByName(winners)
+    return untouched.select(*columns).unionByName(winners)
+
+
+def feed_fingerprint(feed: DataFrame) -> str:
+    """Number and hash sum of the lines, equal for equal feeds in any row order."""
+    hashed = F.xxhash64("file_name", "line_no", "line").cast("decimal(20,0)")
+    lines, total = feed.agg(F.count("*"), F.sum(hashed)).first()
+    return f"{lines}:{total}"
 
 
 def upsert_feed_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the validated feed into the staged sales and write the merged table in one commit.
 
-    A repeated staged id fails the job. A rerun into a folder that already holds the
-    committed merge is a no-op and returns that table.
+    A repeated staged id fails the job. A rerun into the same folder merges the feed into
+    the table committed there; with the feed that was merged last it writes nothing. The
+    table keeps each sale's file and line, so an older file that comes late does not undo
+    a newer version.
     """
     work = output_dir or new_work_dir(spark, "feed-upsert")
-    merged_path = f"{work}/transactions"
-    if table_exists(spark, merged_path):
-        return spark.read.parquet(merged_path)
-    staged = read_staging(spark, source_dir, TRANSACTION_ORIG)
-    assert_primary_key(staged, ["transaction_id"], "transaction_orig")
-    import_path = f"{work}/import"
-    if table_exists(spark, import_path):
-        imported = spark.read.parquet(import_path)
-        valid = imported.where(F.col("outcome") == "valid").select(*VALID_COLUMNS)
-    else:
-        valid, _ = import_feed(parse_lines(read_feed(spark, source_dir)), import_path)
-    upsert_feed(staged, valid).write.mode("errorifexists").parquet(merged_path)
-    return spark.read.parquet(merged_path)
+    lines = read_feed(spark, source_dir)
+    source = feed_fingerprint(lines)
+    versions = committed_versions(spark, work)
+    if not versions or versions[-1].source != source:
+        run = f"{work}/{uuid.uuid4().hex}"
+        valid, _ = import_feed(parse_lines(lines), f"{run}/import")
+        if versions:
+            table = read_merged(spark, versions[-1].paths)
+            staged = table.where("file_name is null")
+            valid = valid.unionByName(table.where("file_name is not null"))
+        else:
+            staged = read_staging(spark, source_dir, TRANSACTION_ORIG)
+            assert_primary_key(staged, ["transaction_id"], "transaction_orig")
+            staged = staged.withColumns({"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("bigint")})
+        upsert_feed(staged, valid, VALID_COLUMNS).write.parquet(f"{run}/transactions")
+        commit_version(spark, work, len(versions) + 1, [f"{run}/transactions"], source)
+        versions = committed_versions(spark, work)
+    return read_merged(spark, versions[-1].paths).select(*SALE_COLUMNS)
+
+
+def read_merged(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Merged sales with the file and line of each feed version, NULL for staged rows."""
+    schema = StructType([*TRANSACTION_ORIG.schema, StructField("file_name", StringType()), StructField("line_no", LongType())])
+    return spark.read.schema(schema).parquet(*paths).select(*VALID_COLUMNS)
 
 
 def append_new_sales(staged: DataFrame, valid: DataFrame) -> DataFrame:
@@ -177,18 +201,22 @@ def append_new_sales(staged: DataFrame, valid: DataFrame) -> DataFrame:
     return winners.join(staged.select("transaction_id"), "transaction_id", "left_anti")
 
 
-def append_feed_transactions(spark: SparkSession, source_dir: str, target_path: str | None = None) -> DataFrame:
+def append_feed_transactions(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Insert-only feed load: append new sale ids to the target sales table; return them.
 
-    Keys are checked over existing and new rows together: staged ids must be unique
-    and appended ids are, by construction, new and distinct.
+    The target begins as the staged sales, which its first commit names without copying
+    them. Ids are checked over existing and new rows together, so a second run with the
+    same feed appends nothing.
     """
-    staged = read_staging(spark, source_dir, TRANSACTION_ORIG)
-    assert_primary_key(staged, ["transaction_id"], "transaction_orig")
-    appended = append_new_sales(staged, valid_feed(spark, source_dir))
-    path = target_path or f"{new_work_dir(spark, 'feed-append')}/transactions"
-    appended.write.mode("append").parquet(path)
-    return appended
+    target = target_dir or new_work_dir(spark, "feed-append")
+    versions = committed_versions(spark, target)
+    paths = versions[-1].paths if versions else [table_path(source_dir, TRANSACTION_ORIG.name)]
+    existing = spark.read.schema(TRANSACTION_ORIG.schema).parquet(*paths)
+    assert_primary_key(existing, ["transaction_id"], "the target sales table")
+    added = f"{target}/{uuid.uuid4().hex}"
+    append_new_sales(existing, valid_feed(spark, source_dir)).write.parquet(added)
+    commit_version(spark, target, len(versions) + 1, [*paths, added])
+    return spark.read.schema(TRANSACTION_ORIG.schema).parquet(added).select(*SALE_COLUMNS)
 
 
 def feed_staged_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,23 +233,37 @@ def feed_staged_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def feed_new_product_variants(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Variants first seen in the feed, numbered after the largest existing product key.
 
-    The new rows are appended to the ``products`` and ``products_id_corr`` tables
-    under ``output_dir``.
+    One commit appends the new rows to the ``products`` and ``products_id_corr`` tables
+    under ``output_dir``. Variants that earlier commits hold keep their keys and are not
+    added again.
     """
+    out = output_dir or new_work_dir(spark, "feed-products")
     staged = read_staging(spark, source_dir, TRANSACTION_ORIG)
-    valid = valid_feed(spark, source_dir)
     existing = staged.select(*PRODUCT_VARIANT).distinct()
-    seen = valid.select(*PRODUCT_VARIANT).distinct()
-    new = seen.join(existing, null_safe_match(seen, existing, PRODUCT_VARIANT), "left_anti")
     largest = RetailLoad(staged, read_staging(spark, source_dir, CUSTOMER_ORIG)).variants.count
+    versions = committed_versions(spark, out)
+    paths = versions[-1].paths if versions else []
+    if paths:
+        earlier = read_variants(spark, paths)
+        largest = max(largest, earlier.agg(F.max("product_id")).first()[0] or 0)
+        existing = existing.unionByName(earlier.drop("product_id").withColumnRenamed("product_id_old", "product_id"))
+    seen = valid_feed(spark, source_dir).select(*PRODUCT_VARIANT).distinct()
+    new = seen.join(existing, null_safe_match(seen, existing, PRODUCT_VARIANT), "left_anti")
     numbered = number_tuples(new, PRODUCT_VARIANT, "__new_key", start=largest + 1)
     rows = numbered.df.select(F.col("__new_key").alias("product_id"), F.col("product_id").alias("product_id_old"), *PRODUCT_ATTRIBUTES)
-    out = output_dir or new_work_dir(spark, "feed-products")
-    rows.select("product_id", *PRODUCT_ATTRIBUTES).write.mode("append").parquet(f"{out}/products")
-    rows.select("product_id", "product_id_old").write.mode("append").parquet(f"{out}/products_id_corr")
+    added = f"{out}/{uuid.uuid4().hex}"
+    rows.select("product_id", *PRODUCT_ATTRIBUTES).write.parquet(f"{added}/products")
+    rows.select("product_id", "product_id_old").write.parquet(f"{added}/products_id_corr")
+    commit_version(spark, out, len(versions) + 1, [*paths, added])
     return rows
 
 
+def read_variants(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The appended products with their staged ids."""
+    products = spark.read.parquet(*[f"{path}/products" for path in paths])
+    return products.join(spark.read.parquet(*[f"{path}/products_id_corr" for path in paths]), "product_id")
+
+
 def feed_placeholder_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Placeholder customers for feed customer ids that staging lacks."""
     known = read_staging(spark, source_dir, CUSTOMER_ORIG).select("customer_id").distinct()

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from stagecraft.spec import TableSpec
 
 COMMIT_MARKER = "_commit"
+COMMIT_LOG = "commits"
+COMMIT_SCHEMA = "version bigint, paths array<string>, source string"
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -40,18 +42,28 @@ def insert_values(df: DataFrame, rows: Sequence[tuple]) -> DataFrame:
     return df.unionByName(spark.createDataFrame(list(rows), df.schema))
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table folder (creating it if needed)."""
-    df.write.mode("append").parquet(path)
+def committed_versions(spark: SparkSession, folder: str) -> list[Row]:
+    """The commits of a growing table, oldest first: version, paths (its whole contents) and source.
 
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a committed Parquet table can be read at ``path``."""
+    Files that no commit names are not part of the table: a run that stops before its
+    commit leaves nothing visible and can simply be repeated.
+    """
     try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+        return sorted(spark.read.schema(COMMIT_SCHEMA).json(f"{folder.rstrip('/')}/{COMMIT_LOG}").collect())
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+
+
+def commit_version(spark: SparkSession, folder: str, version: int, paths: Sequence[str], source: str | None = None) -> None:
+    """Make ``paths`` the contents of the table; ``source`` tells what was applied.
+
+    The record is one file, which appears whole or not at all. One job at a time may
+    write to a table.
+    """
+    record = spark.createDataFrame([(version, list(paths), source)], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").json(f"{folder.rstrip('/')}/{COMMIT_LOG}")
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -252,3 +252,49 @@ def test_stream_reads_a_table_of_part_files(spark, scratch):
     spark.read.parquet(f"{source}/transaction_feed.parquet").repartition(3).write.parquet(f"{scratch}/transaction_feed.parquet")
     ours, theirs = (Counter(map(tuple, feed_stream.stream_feed_file_status(spark, d).collect())) for d in (scratch, source))
     assert ours == theirs and ours
+
+
+def made_up_feed(spark, folder, files):
+    """Write a staged sale 1 and a made-up feed: per file, the (id, product, brand) of its lines."""
+    sale = (1, 5, 1, datetime.date(2026, 1, 1), True, "Approved", "Solex", "Road", "low", "small", Decimal("9.00"), Decimal("5.00"))
+    spark.createDataFrame([sale], TRANSACTION_ORIG.schema).write.parquet(f"{folder}/transaction_orig.parquet")
+    spark.createDataFrame([], CUSTOMER_ORIG.schema).write.parquet(f"{folder}/customer_orig.parquet")
+    lines = [(name, 1, "header") for name in files]
+    for name, sales in files.items():
+        lines += [(name, i + 2, f"{key},{product},1,2026-01-02,True,Approved,{brand},Road,low,small,9.00,5.00") for i, (key, product, brand) in enumerate(sales)]
+    spark.createDataFrame(lines, feed.FEED_SCHEMA).write.parquet(f"{folder}/transaction_feed.parquet")
+    return folder
+
+
+@pytest.fixture
+def two_deliveries(spark, scratch):
+    """The same staging with one feed file, and with a second one."""
+    first = {"txn_20260102_p000_0000.csv": [(1, 5, "Giant"), (2, 5, "Solex")]}
+    second = {"txn_20260103_p000_0000.csv": [(2, 6, "Norco"), (3, 7, "Norco")]}
+    return made_up_feed(spark, f"{scratch}/a", first), made_up_feed(spark, f"{scratch}/b", first | second)
+
+
+def test_merge_survives_a_stop_and_takes_later_files(spark, scratch, two_deliveries, monkeypatch):
+    first, both = two_deliveries
+    out = f"{scratch}/merged"
+    brands = lambda df: {r.transaction_id: r.brand for r in df.collect()}
+    with monkeypatch.context() as stopped:
+        stopped.setattr(feed, "commit_version", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            feed.upsert_feed_transactions(spark, first, out)
+    assert feed.committed_versions(spark, out) == []
+    for _ in range(2):
+        assert brands(feed.upsert_feed_transactions(spark, first, out)) == {1: "Giant", 2: "Solex"}
+    assert len(feed.committed_versions(spark, out)) == 1
+    for source in (both, first):  # the older delivery again does not undo the newer one
+        assert brands(feed.upsert_feed_transactions(spark, source, out)) == {1: "Giant", 2: "Norco", 3: "Norco"}
+
+
+def test_appends_repeat_no_id_or_key(spark, scratch, two_deliveries):
+    first, both = two_deliveries
+    ids = lambda source: sorted(r.transaction_id for r in feed.append_feed_transactions(spark, source, f"{scratch}/sales").collect())
+    assert [ids(first), ids(first), ids(both)] == [[2], [], [3]]
+    paths = feed.committed_versions(spark, f"{scratch}/sales")[-1].paths
+    assert sorted(r.transaction_id for r in spark.read.parquet(*paths).collect()) == [1, 2, 3]
+    keys = lambda source: sorted((r.product_id, r.product_id_old, r.brand) for r in feed.feed_new_product_variants(spark, source, f"{scratch}/products").collect())
+    assert [keys(first), keys(first), keys(both)] == [[(2, 5, "Giant")], [], [(3, 6, "Norco"), (4, 7, "Norco")]]
