@@ -206,7 +206,8 @@ def sampled_pieces(text: str, key: str, model_file: str, sharpness: float = 1.0,
         ends = np.concatenate(([0], np.cumsum([len(ids) for ids in found]))).astype(np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
 
-    return segment(F.col(text), F.xxhash64(F.lit(seed), key))
+    # Results repeat, but Spark would run a function declared so again for every use of its column.
+    return segment.asNondeterministic()(F.col(text), F.xxhash64(F.lit(seed), key))
 
 
 def decoded_text(ids: str, model_file: str, sharpness: float = 1.0) -> Column:
