@@ -33,11 +33,15 @@ TIERS = (256, 512, 1024, 2048)
 END_ID = 1
 STEP_TOKENS = 16384
 BLOCK_TOKENS = 1 << 20
+DOCUMENT_END = {"<|endoftext|>": 50256}
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, window int, step_id long"
 
 
 class ByteTokenizer:
-    """Byte-level BPE ids of whole texts, from a file of base64 tokens and their ranks."""
+    """Byte-level BPE ids of whole texts, from a file of base64 tokens and their ranks.
+
+    The vocabulary's own end-of-text mark is one id wherever a text contains it.
+    """
 
     SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
 
@@ -45,7 +49,7 @@ class ByteTokenizer:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.full, self.plain = (
-            tiktoken.Encoding(name, pat_str=self.SPLIT + spaces, mergeable_ranks=ranks, special_tokens={})
+            tiktoken.Encoding(name, pat_str=self.SPLIT + spaces, mergeable_ranks=ranks, special_tokens=DOCUMENT_END)
             for name, spaces in (("full", r"|\s+(?!\S)|\s+"), ("plain", r"|\s"))
         )
 
@@ -56,7 +60,9 @@ class ByteTokenizer:
         pattern without look-ahead finds the same tokens in less time.
         """
         met = any(pair in text for pair in ("  ", "\n\n", " \n", "\n ")) or not text.replace("\n", "").isprintable()
-        return np.array((self.full if met else self.plain).encode_ordinary(text), "<u4").tobytes()
+        encoding = self.full if met else self.plain
+        marked = any(mark in text for mark in DOCUMENT_END)
+        return np.array(encoding.encode(text, allowed_special="all") if marked else encoding.encode_ordinary(text), "<u4").tobytes()
 
 
 @dataclass

@@ -152,7 +152,10 @@ def test_suffix_tree_gives_distributions():
 
 
 def test_packing_covers_every_id_once(spark):
-    folder, docs = os.environ["TOKENIZER_DIR"], odd_documents(spark)
+    # Made-up texts that contain the vocabulary's end-of-text mark.
+    marked = ["a <|endoftext|> b", "<|endoftext|>", "a  <|endoftext|>\n\n<|endoftext|>  x <|endoftext |>"]
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = odd_documents(spark).union(spark.createDataFrame([(500 + i, t, 0.5, 1) for i, t in enumerate(marked)], DOCS))
     pieces = packing.describe(packing.pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"))).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     for doc_id, text, *_ in docs.where("doc_id is not null").distinct().collect():
