@@ -6,9 +6,9 @@ enough from what follows its suffix one byte shorter. Each state's next-byte dis
 is smoothed with that of its suffix, and a byte is scored by the longest suffix of its
 history that is a state (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
-The corpus is counted whole. Only runs of bytes that make up at least ``LEAST_SHARE`` of it
-enter the tree, which bounds the tree by (CONTEXT + 1) / LEAST_SHARE runs at any corpus
-size; the probability of the others goes through the shorter contexts.
+Every run of bytes in the training texts enters the tree, however rare, so the tree grows
+with the corpus. It is kept as a table of all runs with their scores. Only the scores of
+the most common runs are held in memory; those of the others are joined to the texts.
 
 Each text also gets the score of a plain word model with additive smoothing, as a base to
 compare with. Words are counted by 64-bit hashes. Scores are log10 probabilities of whole
@@ -34,13 +34,15 @@ from stagecraft.session import new_work_dir
 
 FOLDS, HELD_OUT = 10, 0
 CONTEXT = 6
-LEAST_SHARE = 3e-7
+TOP = 3
+COMMON_RUNS = 2_000_000
 COMMON_WORD_SHARE = 1e-5
 PRIOR = 10.0
 DIVERGENCE = 4.0
 END, SPACE = 10, 32
 END_TOKEN = 0
 HELD_COUNTS = 4_000_000
+HELD_RUNS = 500_000
 SLICE_BYTES = 1 << 20
 
 
@@ -76,7 +78,7 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def count_corpus(docs: DataFrame) -> DataFrame:
-    """(kind, key, n) of all packed runs (kind 0) and hashed words with the end mark (kind 1)."""
+    """(kind, key, n) of all packed runs (kind 0) and hashed words with the end mark (kind 1), to be summed by key."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {0: [], 1: []}
@@ -97,7 +99,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
                         yield report(kind)
         yield from map(report, held)
 
-    return docs.select("text").mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "kind int, key long, n long")
 
 
 def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -108,25 +110,14 @@ def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 @dataclass
 class SuffixTree:
-    """For each context length, the frequent runs with their log10 probability under the
+    """For each context length, the known runs with their log10 probability under the
     longest state, and the log10 share that a state leaves to its suffix."""
 
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-    slots: tuple[np.ndarray, np.ndarray] | None = field(default=None, repr=False)
-
-    def __getstate__(self) -> dict:
-        return {"levels": self.levels, "slots": None}
 
     def score(self, packed: np.ndarray) -> np.ndarray:
         """log10 probability of each byte after its context."""
-        keys, values = self.levels[-1][:2]
-        if self.slots is None:
-            self.slots = np.full(1 << 21, -1, np.int64), np.zeros(1 << 21)
-            self.slots[0][slot(keys)], self.slots[1][slot(keys)] = keys, values
-        at = slot(packed)
-        out = self.slots[1][at]
-        left = np.flatnonzero(self.slots[0][at] != packed)
-        out[left] = 0
+        out, left = np.zeros(len(packed)), np.arange(len(packed))
         for length in range(len(self.levels) - 1, -1, -1):
             keys, values, contexts, shares = self.levels[length]
             sought = packed[left] & ((1 << 8 * (length + 1)) - 1)
@@ -139,6 +130,30 @@ class SuffixTree:
         return out
 
 
+@dataclass
+class CommonRuns:
+    """Scores of common runs by sorted key; most are found in a hash table of one slot each."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    scores: np.ndarray
+    slots: tuple[np.ndarray, np.ndarray] | None = field(default=None, repr=False)
+
+    def find(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which runs are common, and their scores, 0 for the others."""
+        if self.slots is None:
+            self.slots = np.full(1 << 21, -1, np.int64), np.zeros(1 << 21)
+            order = np.argsort(self.counts)  # of runs that share a slot, the most common one stays
+            at = slot(self.keys[order])
+            self.slots[0][at], self.slots[1][at] = self.keys[order], self.scores[order]
+        at = slot(packed)
+        known, scores = self.slots[0][at] == packed, self.slots[1][at]
+        left = np.flatnonzero(~known)
+        known[left], found = look_up(self.keys, self.scores, packed[left])
+        scores[left] = np.where(known[left], found, 0)
+        return known, scores
+
+
 def slot(keys: np.ndarray) -> np.ndarray:
     return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)
 
@@ -151,13 +166,24 @@ def look_up(keys: np.ndarray, values: np.ndarray, sought: np.ndarray) -> tuple[n
     return keys[at] == sought, values[at]
 
 
-def grow(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> SuffixTree:
-    """Test, smooth and join the contexts of each length, from none to the longest.
+def count_levels(keys: np.ndarray, counts: np.ndarray, lengths: range) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For contexts of each length, the runs in order, their counts, and the counts of their contexts."""
+    levels = []
+    for length in lengths:
+        cut, n = add_up(keys & ((1 << 8 * (length + 1)) - 1), counts)
+        contexts, totals = add_up(cut >> 8, n)
+        levels.append((cut, n.astype(float), look_up(contexts, totals.astype(float), cut >> 8)[1]))
+    return levels
+
+
+def grow(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], top: SuffixTree | None = None) -> SuffixTree:
+    """Test, smooth and join the contexts of each length, from none, or those of ``top``, to the longest.
 
-    Each level has its frequent runs in order, their counts, and the counts of their contexts.
+    Each level has its runs in order, their counts, and the counts of their contexts.
     """
-    out, shorter = [], (np.zeros(0, np.int64), np.zeros(0))
-    for length, (keys, counts, totals) in enumerate(levels):
+    out = list(top.levels) if top else []
+    shorter = (out[-1][0], 10 ** out[-1][1]) if out else (np.zeros(0, np.int64), np.zeros(0))
+    for length, (keys, counts, totals) in enumerate(levels, len(out)):
         if length:
             parent = look_up(*shorter, keys & ((1 << 8 * length) - 1))[1]
         else:
@@ -175,26 +201,66 @@ def grow(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> SuffixTree:
     return SuffixTree(out)
 
 
-def frequent_runs(counts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The runs of every length that reach LEAST_SHARE, with their contexts' counts."""
-    longest = counts.where("kind = 0").select("key", "n")
-    total = longest.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for length in range(CONTEXT + 1):
-        cut = longest.groupBy(F.col("key").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("key")).agg(F.sum("n").alias("n"))
-        contexts = cut.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_SHARE * total)
-        listed = cut.where(F.col("n") >= LEAST_SHARE * total).withColumn("context", F.shiftright("key", 8)).join(contexts, "context")
-        found = listed.select("key", "n", "total").toArrow().sort_by("key")
-        levels.append(tuple(found[name].to_numpy().astype(kind) for name, kind in (("key", np.int64), ("n", float), ("total", float))))
-    return levels
+def score_runs(runs: DataFrame) -> DataFrame:
+    """(key, n, score) of every run (key, n), the score of those with n = 0 by their shorter contexts.
 
+    The tree's top, contexts shorter than ``TOP`` bytes, is grown first. Every branch below
+    it holds all contexts with the same last bytes, so it grows by itself.
+    """
+    mask = (1 << 8 * TOP) - 1
+    ends = runs.where("n > 0").groupBy(F.col("key").bitwiseAND(mask).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    top = grow(count_levels(ends["key"].to_numpy(), ends["n"].to_numpy(), range(TOP)))
 
-def score_documents(docs: DataFrame, training: DataFrame, folder: str) -> DataFrame:
-    """Learn from the training texts and score every document; ``folder`` takes the tables between."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def report(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            seen = counts > 0
+            tree = grow(count_levels(keys[seen], counts[seen], range(TOP, CONTEXT + 1)), top)
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts), pa.array(tree.score(keys))], ["key", "n", "score"])
+
+        held, size, limit = [], 0, HELD_RUNS
+        for batch in batches:
+            held.append((batch["key"].to_numpy(), batch["n"].to_numpy()))
+            size += batch.num_rows
+            if size > limit:
+                keys, counts = map(np.concatenate, zip(*held))
+                branches = keys >> 8 & mask
+                whole = np.searchsorted(branches, branches[-1])  # the last branch may go on
+                if whole:
+                    yield report(keys[:whole], counts[:whole])
+                held, size = [(keys[whole:], counts[whole:])], len(keys) - whole
+                limit = max(HELD_RUNS, 2 * size)
+        if held:
+            yield report(*map(np.concatenate, zip(*held)))
+
+    branch = F.shiftright("key", 8).bitwiseAND(mask)
+    return runs.select("key", "n").repartition(branch).sortWithinPartitions(branch).mapInArrow(score, "key long, n long, score double")
+
+
+def common_runs(runs: DataFrame) -> CommonRuns:
+    """The most common runs, at most ``COMMON_RUNS`` of them."""
+    seen = runs.where("n > 0")
+    least, room = 64, COMMON_RUNS
+    for power, n in sorted(seen.groupBy(F.floor(F.log2("n")).alias("power")).count().collect(), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        least = power
+    found = seen.where(F.floor(F.log2("n")) >= least).toArrow().sort_by("key")
+    return CommonRuns(*(found[name].to_numpy() for name in ("key", "n", "score")))
+
+
+def score_documents(docs: DataFrame, training: DataFrame, folder: str, others: DataFrame | None = None) -> DataFrame:
+    """Learn from the training texts and score every document; ``folder`` takes the tables between.
+
+    ``others`` are the documents that are not among the training texts, by default all.
+    """
     spark = docs.sparkSession
-    count_corpus(training).write.parquet(f"{folder}/counts")
+    unlearned = count_corpus(docs if others is None else others).where("kind = 0").withColumn("n", F.lit(0).cast("long"))
+    count_corpus(training).union(unlearned).groupBy("kind", "key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
-    tree = grow(frequent_runs(counts))
+    score_runs(counts.where("kind = 0")).write.parquet(f"{folder}/runs")
+    run_scores = spark.read.parquet(f"{folder}/runs")
+    common_bytes = common_runs(run_scores)
     words = counts.where("kind = 1").select(F.col("key").alias("word"), F.col("n").alias("c"))
     n_train, n_distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     common = words.where((F.col("c") >= COMMON_WORD_SHARE * n_train) | (F.col("word") == END_TOKEN)).toArrow().sort_by("word")
@@ -213,6 +279,9 @@ def score_documents(docs: DataFrame, training: DataFrame, folder: str) -> DataFr
                 rare = np.flatnonzero(~known)
                 cuts = np.searchsorted(rows[rare], np.arange(n + 1)) if len(common_keys) else np.searchsorted(np.sort(rows[rare]), np.arange(n + 1))
                 rare = rare if len(common_keys) else rare[np.argsort(rows[rare], kind="stable")]
+                run_known, run_score = common_bytes.find(packed)
+                rare_runs = np.flatnonzero(~run_known)
+                run_cuts = np.searchsorted(byte_row[rare_runs], np.arange(n + 1))
                 columns = {
                     "row": pa.array(np.arange(row, row + n)),
                     "doc_id": batch["doc_id"].slice(start, n),
@@ -220,14 +289,15 @@ def score_documents(docs: DataFrame, training: DataFrame, folder: str) -> DataFr
                     "n_tokens": pa.array(np.bincount(rows, minlength=n)),
                     "n_common": pa.array(np.bincount(rows[known], minlength=n)),
                     "common_score": pa.array(np.bincount(rows[known], np.log10(count[known] + 0.1), n).astype(float)),
-                    "score": pa.array(np.bincount(byte_row, tree.score(packed), n).astype(float)),
+                    "score": pa.array(np.bincount(byte_row, run_score, n).astype(float)),
                     "rare": pa.ListArray.from_arrays(cuts.astype(np.int32), keys[rare]),
+                    "rare_runs": pa.ListArray.from_arrays(run_cuts.astype(np.int32), packed[rare_runs]),
                 }
                 row += n
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     kept = docs.select(F.col("doc_id").cast("long"), "text", in_fold(F.col("doc_id"), FOLDS, HELD_OUT).alias("held_out"))
-    schema = "row long, doc_id long, held_out boolean, n_tokens long, n_common long, common_score double, score double, rare array<long>"
+    schema = "row long, doc_id long, held_out boolean, n_tokens long, n_common long, common_score double, score double, rare array<long>, rare_runs array<long>"
     kept.mapInArrow(score, schema).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
     rare = (
@@ -236,18 +306,24 @@ def score_documents(docs: DataFrame, training: DataFrame, folder: str) -> DataFr
         .groupBy("row")
         .agg(F.count("c").alias("n_rare"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.1)).alias("rare_score"))
     )
+    rare_runs = (
+        scores.select("row", F.explode("rare_runs").alias("key"))
+        .join(run_scores.select("key", F.col("score").alias("run_score")), "key")
+        .groupBy("row")
+        .agg(F.sum("run_score").alias("run_score"))
+    )
     out_of = np.log10(n_train + 0.1 * (n_distinct + 1))
-    return scores.drop("rare").join(rare, "row", "left").select(
+    return scores.drop("rare", "rare_runs").join(rare, "row", "left").join(rare_runs, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * float(out_of)).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("run_score", F.lit(0.0))).alias("score"),
     )
 
 
 def model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn from nine tenths of the documents of ``source_dir`` and score them all."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    training = docs.where(~in_fold(F.col("doc_id"), FOLDS, HELD_OUT))
-    return score_documents(docs, training, new_work_dir(spark, "suffix-tree"))
+    held_out = in_fold(F.col("doc_id"), FOLDS, HELD_OUT)
+    return score_documents(docs, docs.where(~held_out), new_work_dir(spark, "suffix-tree"), docs.where(held_out))

@@ -151,6 +151,29 @@ def test_suffix_tree_gives_distributions():
         assert abs((10 ** tree.score(context + np.arange(256))).sum() - 1) < 1e-9
 
 
+@pytest.mark.parametrize("in_memory", [200, suffix_tree.COMMON_RUNS])
+def test_runs_seen_once_in_a_large_corpus_count(spark, scratch, monkeypatch, in_memory):
+    monkeypatch.setattr(suffix_tree, "COMMON_RUNS", in_memory)
+    monkeypatch.setattr(suffix_tree, "HELD_RUNS", 500)
+    held_out = "b漢 xylophonist abc"
+    texts = ["the same words again " * 250] * 1000 + made_up_texts(20) + ["one xylophone", None]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    others = spark.createDataFrame([(5000, held_out)], "doc_id long, text string")
+    asked = training.where("doc_id >= 999").union(others)
+    found = {r.doc_id: r.score for r in suffix_tree.score_documents(asked, training, f"{scratch}/lm", others).collect()}
+
+    def packed(text):
+        data = np.frombuffer("".join(f"{w} " for w in (text or "").split()).encode(), np.uint8)
+        ends = np.flatnonzero(data == 32)
+        return suffix_tree.runs(data, np.append(0, ends + 1)[: len(ends)], ends, np.zeros(len(ends), int), 1)[0]
+
+    keys, counts = np.unique(np.concatenate([np.tile(packed(texts[0]), 1000), *map(packed, texts[1000:])]), return_counts=True)
+    tree = suffix_tree.grow(suffix_tree.count_levels(keys, counts, range(suffix_tree.CONTEXT + 1)))
+    expected = {i: tree.score(packed(t)).sum() for i, t in [*enumerate(texts)][999:] + [(5000, held_out)]}
+    assert found.keys() == expected.keys() and all(abs(found[i] - expected[i]) < 1e-6 for i in found)
+    assert found[1020] > -20  # a word seen once in five million bytes
+
+
 def test_packing_covers_every_id_once(spark):
     # Made-up texts that contain the vocabulary's end-of-text mark.
     marked = ["a <|endoftext|> b", "<|endoftext|>", "a  <|endoftext|>\n\n<|endoftext|>  x <|endoftext |>"]
