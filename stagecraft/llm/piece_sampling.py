@@ -21,7 +21,6 @@ import re
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -156,7 +155,8 @@ def sample(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarra
     words = [word for found in by_line for word in found]
     if not words:
         return [np.zeros(0, np.int32) for _ in texts]
-    numbers, distinct = pd.factorize(np.array(words, object))
+    number_of = {word: number for number, word in enumerate(dict.fromkeys(words))}
+    numbers, distinct = np.fromiter(map(number_of.__getitem__, words), np.int64, len(words)), list(number_of)
     word_begins = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))))
     line_begins = np.concatenate(([0], np.cumsum([len(line) for line in lines])))
     drawn = np.full(int(line_begins[-1]), -2, np.int32)
@@ -165,7 +165,7 @@ def sample(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarra
     by_number = np.argsort(numbers)
     blocks = np.arange(0, len(distinct), BLOCK_WORDS)
     for block, active in zip(blocks, np.split(by_number, np.searchsorted(numbers[by_number], blocks[1:]))):
-        begins, start, piece, first_edge, marks = lattice(list(distinct[block : block + BLOCK_WORDS]), pieces)
+        begins, start, piece, first_edge, marks = lattice(distinct[block : block + BLOCK_WORDS], pieces)
         first = begins[numbers[active] - block]
         place = begins[numbers[active] - block + 1]
         shift = word_begins[active] - first  # from lattice to text places

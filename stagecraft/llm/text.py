@@ -60,9 +60,9 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of every word."""
-    inside = ~_SPACE[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every word; ``apart`` tells for each of the 256 bytes whether it separates words."""
+    inside = ~apart[data]
     before = np.empty_like(inside)
     before[1:] = inside[:-1]
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
