@@ -25,18 +25,22 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from stagecraft.llm.text import slices
 from stagecraft.session import new_work_dir
@@ -50,44 +54,84 @@ SAMPLE_CHARACTERS = 20_000
 DICTIONARY_BYTES = 64 << 10
 FILE_BYTES = 256 << 20
 READ_BYTES = 4 << 20
-KNOWN_WORDS = 500_000
+TEXT_BYTES = 8 << 20
+KNOWN_WORDS = 700_000
 FILES = "task long, number long, file string, documents long, tokens long"
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_file: str) -> WordEncoder:
+    """The encoder of a worker process, which keeps its words from task to task."""
+    return WordEncoder(tokenizer_file)
+
+
 class WordEncoder:
     """Encodes whole texts with a tokenizer for which white space only separates words.
 
     Such a tokenizer gives a text the ids of its words, one after the other, so each
-    distinct word is encoded once and remembered, up to ``KNOWN_WORDS``.
+    distinct word is encoded once and remembered, up to ``KNOWN_WORDS``. Words of plain
+    letters, digits and signs are first cut into the parts that the tokenizer would cut
+    them into. Many words share these, and they can be encoded together, as the last piece
+    of each part bears the tokenizer's mark of a word's end.
     """
 
+    PLAIN = re.compile("[!-&(-;=?-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")  # neither quotes nor angle brackets
+    PART = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
+
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.parts = Tokenizer(self.tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.parts.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        mark = self.tokenizer.model.end_of_word_suffix
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith(mark)]] = True
         self.forget()
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.ends, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        by_text = [text.replace("\n", " ").split(" ") for text in texts]
+    def learn(self, words: list[str]) -> None:
+        """Encode and remember new words."""
+        plain = {word: self.PART.findall(word.lower()) for word in words if self.PLAIN.fullmatch(word)}
+        parts = [part for part in dict.fromkeys(chain.from_iterable(plain.values())) if part not in self.numbers]
+        ids = np.array(self.parts.encode(" ".join(parts), add_special_tokens=False).ids, np.uint32)
+        self.remember(parts, ids, np.append(0, np.flatnonzero(self.last[ids]) + 1))
+        longer = [word for word in plain if word not in self.numbers]
+        used = [self.numbers[part] for word in longer for part in plain[word]]
+        sizes = np.fromiter((len(plain[word]) for word in longer), np.int64, len(longer))
+        self.remember(longer, *gather(self.ids, self.ends, np.array(used, np.int64), np.append(0, np.cumsum(sizes))))
+        others = [word for word in words if word not in plain]
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        self.remember(others, np.fromiter(chain.from_iterable(found), np.uint32), np.append(0, np.cumsum([len(ids) for ids in found])).astype(np.int64))
+
+    def remember(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        self.ends = np.append(self.ends, self.ends[-1] + ends[1:])
+        self.ids = np.append(self.ids, ids)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of every text; NULL is empty."""
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.numbers) > KNOWN_WORDS:
             self.forget()
-        new = list({word for words in by_text for word in words if word not in self.numbers})
-        if new:
-            found = [encoding.ids for encoding in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found]))
-            self.ids = np.append(self.ids, np.fromiter((i for ids in found for i in ids), np.uint32))
-        encoded = []
-        for words in by_text:
-            number = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-            begins, sizes = self.ends[number], self.ends[number + 1] - self.ends[number]
-            before = np.cumsum(sizes) - sizes
-            encoded.append(self.ids[np.arange(int(sizes.sum())) + np.repeat(begins - before, sizes)])
-        return encoded
+        self.learn([word for word in distinct if word not in self.numbers])
+        number = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))
+        cuts = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)))
+        ids, ends = gather(self.ids, self.ends, number[coded.indices.to_numpy()], cuts)
+        return [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
+
+
+def gather(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the ``chosen`` runs of ``values``, and tell where the runs before each cut end."""
+    begins, sizes = ends[chosen], ends[chosen + 1] - ends[chosen]
+    after = np.append(0, np.cumsum(sizes))
+    return values[np.arange(after[-1]) + np.repeat(begins - after[:-1], sizes)], after[cuts]
 
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
@@ -96,9 +140,9 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).limit(SAMPLE_DOCUMENTS)
     texts = [row[0] for row in some.select(F.left(F.coalesce("text", F.lit("")), F.lit(SAMPLE_CHARACTERS))).collect()]
     encoder = WordEncoder(tokenizer_file)
-    samples = [ids.astype(f"<u{encoder.width}").tobytes() for ids in encoder.encode(texts)]
+    samples = [ids.astype(f"<u{encoder.width}").tobytes() for ids in encoder.encode(pa.array(texts, pa.string()))]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=8).as_bytes()
     except zstandard.ZstdError:  # too few or too short to train on: their own bytes serve
         return b"".join(samples)[:DICTIONARY_BYTES].ljust(8, b"\0")
 
@@ -170,16 +214,16 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int =
     docs.sparkSession.createDataFrame([(bytearray(dictionary),)], "dictionary binary").write.parquet(f"{folder}/dictionary")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out, number = WordEncoder(tokenizer_file), None, 0
+        encoder, out, number = encoder_of(tokenizer_file), None, 0
         task = TaskContext.get().partitionId()
 
         def finished() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([dict(zip(("task", "number", "file", "documents", "tokens"), (task, number, *out.close())))])
 
         for batch in batches:
-            for first, _, offsets in slices(batch["text"]):
+            for first, _, offsets in slices(batch["text"], TEXT_BYTES):
                 rows = batch.slice(first, len(offsets) - 1)
-                encoded = encoder.encode([text or "" for text in rows["text"].to_pylist()])
+                encoded = encoder.encode(rows["text"])
                 for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoded):
                     out = out or Writer(folder, encoder.width, dictionary)
                     out.append(doc_id, np.append(ids, np.uint32(end_id)))
