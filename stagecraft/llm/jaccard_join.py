@@ -5,10 +5,14 @@ least 0.8; linked documents form components. The join is size-aware (after Deng,
 Li, "Overlap Set Similarity Joins with Theoretical Guarantees", 2018):
 
 * All sets order their shingles alike, common ones last. Two similar sets then share a
-  shingle among their first fifth, and two shingles within one place more.
+  shingle among their first fifth, and two shingles within one place more. How common a
+  shingle is comes from a table of hashed counters over all documents; any order gives the
+  same links, but this one keeps the parts that near copies share out of their prefixes.
 * Small sets enumerate the pairs of shingles of that prefix. Few sets share a pair.
 * Large sets enter the prefix's shingles into inverted lists, which are scanned.
 * The boundary is the largest at which the pairs cost at most a tenth of the lists' rows.
+* A signature tells how many shingles its set can share with one that lacks all earlier
+  shingles. Two sets meet only if that is enough for both of their sizes.
 
 Equal sets are one node from the start, so copies never meet each other. The members of a
 list are first compared with its best-connected one only; members that this leaves in
@@ -28,6 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,11 +42,12 @@ from stagecraft.session import new_work_dir
 
 SHINGLE = 5
 STAR_ROUNDS = 2
-COMMON_SHINGLES = 200_000
+COUNTERS = 1 << 22
+COUNTER_PARTS = 16
 LARGEST_SMALL_SET = 200
 FILTER_BITS = 1 << 27
 SKETCH_WORDS = 64
-SIMILAR = "5 * least(size_a, size_b) >= 4 * greatest(size_a, size_b)"
+SIMILAR = "5 * least(size_a, size_b) >= 4 * greatest(size_a, size_b) and 9 * least(left_a, left_b) >= 4 * (size_a + size_b)"
 _PLACE = tx.mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -75,35 +81,52 @@ def sketches(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH_WORDS, words)
 
 
+def counter_of(shingles: np.ndarray) -> np.ndarray:
+    """The place of each shingle in the table of counters."""
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
 def measure_sets(docs: DataFrame) -> DataFrame:
     """doc_id, node (hash of the set, NULL if empty), size and sketch (bitmap) of every row.
 
-    Some rows also carry shingles that several sets nearby have in common, with counts.
+    Further rows, which have a ``part``, hold the counters of each task's shingles instead.
     """
+    names = ["doc_id", "node", "size", "sketch", "part", "counters"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary()]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for start, sets, nodes in shingle_sets(batch["text"]):
                 distinct = np.unique(nodes, return_index=True)[1]
-                keys, counts = np.unique(np.concatenate([sets[i] for i in distinct]), return_counts=True)
-                often = np.flatnonzero(counts >= 3)
-                more = lambda values: pa.array([values[often].view(np.int64).tolist(), *[None] * (len(sets) - 1)], pa.list_(pa.int64()))
+                total += np.bincount(counter_of(np.concatenate([sets[i] for i in distinct])), minlength=COUNTERS).astype(np.uint32)
                 sizes = np.array([len(s) for s in sets])
-                columns = [batch["doc_id"].slice(start, len(sets)), pa.array(nodes, mask=sizes == 0), pa.array(sizes), sketches(sets), more(keys), more(counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "size", "sketch", "common", "counts"])
+                columns = [batch["doc_id"].slice(start, len(sets)), pa.array(nodes, mask=sizes == 0), pa.array(sizes), sketches(sets)]
+                yield pa.RecordBatch.from_arrays([*columns, *[pa.nulls(len(sets), kind) for kind in kinds[4:]]], names)
+        if total.any():
+            packed = [zstandard.compress(part.tobytes(), 1) for part in np.split(total, COUNTER_PARTS)]
+            columns = [*[pa.nulls(COUNTER_PARTS, kind) for kind in kinds[:4]], pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(packed)]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, node long, size long, sketch array<long>, common array<long>, counts array<long>")
+    schema = "doc_id long, node long, size long, sketch array<long>, part int, counters binary"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, schema)
 
 
-def common_shingles(measured: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most common shingles, at most COMMON_SHINGLES, and their counts.
+def count_shingles(measured: DataFrame) -> np.ndarray:
+    """The counters of all documents: for each place, how many sets hold a shingle that belongs there."""
 
-    They only decide the order of shingles: any choice gives the same links.
-    """
-    counted = measured.where("common is not null").select(F.explode(F.arrays_zip("common", "counts")).alias("x"))
-    top = counted.groupBy("x.common").agg(F.sum("x.counts").alias("n")).orderBy(F.desc("n"), "common").limit(COMMON_SHINGLES)
-    found = top.toArrow().sort_by("common")
-    return found["common"].to_numpy(), found["n"].to_numpy()
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(COUNTERS // COUNTER_PARTS, np.uint64)
+        for packed in table["counters"]:
+            total += np.frombuffer(zstandard.decompress(packed.as_py()), np.uint32)
+        total = np.minimum(total, 2**32 - 1).astype(np.uint32)
+        return pa.table({"part": table["part"][:1], "counters": pa.array([total.tobytes()], pa.binary())})
+
+    counters = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.uint32)
+    tasks = measured.where("part is not null").select("part", "counters")
+    for part, total in tasks.groupBy("part").applyInArrow(add, "part int, counters binary").collect():
+        counters[part] = np.frombuffer(total, np.uint32)
+    return counters.ravel()
 
 
 def prefix(size: int) -> int:
@@ -122,42 +145,45 @@ def boundary(measured: DataFrame) -> int:
     return LARGEST_SMALL_SET
 
 
-def signatures(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], large: int) -> DataFrame:
-    """(key, node, size): the pairs of shingles of small sets and the list entries of large ones."""
-    known, often = common
+def signatures(docs: DataFrame, counters: np.ndarray, large: int) -> DataFrame:
+    """(key, node, size, left): the pairs of shingles of small sets and the list entries of large ones.
+
+    ``left`` is the most that the set can share with one for which this is the first key in
+    common. Each task signs a set once, however many copies it has.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signed: set[int] = set()
         for batch in batches:
             for _, sets, nodes in shingle_sets(batch["text"]):
-                keys = []
-                for shingles in sets:
-                    size, found = len(shingles), [np.zeros(0, np.int64)]
-                    if size > 3:
-                        signed = shingles.view(np.int64)
-                        count = np.zeros(size, np.int64)
-                        if len(known):
-                            at = np.minimum(np.searchsorted(known, signed), len(known) - 1)
-                            count = np.where(known[at] == signed, often[at], 0)
-                        first = signed[np.lexsort((signed, count))[: prefix(size) + 1]]
-                        if size < large:
-                            a, b = np.triu_indices(len(first), 1)
-                            found.append(tx.mix(first.view(np.uint64)[a] * _PLACE[0] + first.view(np.uint64)[b] * _PLACE[1]).view(np.int64))
-                        if 5 * size >= 4 * large:
-                            found.append(first[: prefix(size)])
-                    keys.append(np.concatenate(found))
-                times = [len(k) for k in keys]
-                sizes = np.array([len(s) for s in sets], np.int32)
-                columns = [pa.array(np.concatenate(keys)), pa.array(np.repeat(nodes, times)), pa.array(np.repeat(sizes, times))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "node", "size"])
-
-    return docs.select("text").mapInArrow(sign, "key long, node long, size int")
+                new = [i for i in np.unique(nodes, return_index=True)[1].tolist() if len(sets[i]) > 3 and int(nodes[i]) not in signed]
+                signed.update(nodes[new].tolist())
+                keys, left = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+                times = []
+                for i in new:
+                    shingles, size = sets[i], len(sets[i])
+                    first = shingles[np.lexsort((shingles, counters[counter_of(shingles)]))[: prefix(size) + 1]]
+                    before = len(keys)
+                    if size < large:
+                        a, b = np.triu_indices(len(first), 1)
+                        keys.append(tx.mix(first[a] * _PLACE[0] + first[b] * _PLACE[1]).view(np.int64))
+                        left.append((size - b + 1).astype(np.int32))
+                    if 5 * size >= 4 * large:
+                        keys.append(first[: prefix(size)].view(np.int64))
+                        left.append(np.arange(size, size - prefix(size), -1, dtype=np.int32))
+                    times.append(sum(map(len, keys[before:])))
+                sizes = np.array([len(sets[i]) for i in new], np.int32)
+                columns = [np.concatenate(keys), np.repeat(nodes[new], times), np.repeat(sizes, times), np.concatenate(left)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "node", "size", "left"])
+
+    return docs.select("text").mapInArrow(sign, "key long, node long, size int, left int")
 
 
 def shared_signatures(signed: DataFrame) -> DataFrame:
-    """The distinct signatures whose key several nodes have."""
-    by_key = Window.partitionBy("key").orderBy("node")
-    first = signed.withColumn("first", F.first(F.struct("node", "size")).over(by_key)).where("first.node <> node")
-    return first.select("key", F.explode(F.array("first", F.struct("node", "size"))).alias("x")).select("key", "x.node", "x.size").distinct()
+    """The distinct signatures whose key some other node of a fitting size may share."""
+    by_key = Window.partitionBy("key")
+    among = signed.select("*", F.min("size").over(by_key).alias("least"), F.min("node").over(by_key).alias("low"), F.max("node").over(by_key).alias("high"))
+    return among.where("low <> high and 9 * left >= 4 * (size + least)").select("key", "node", "size", "left").distinct()
 
 
 def sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -213,8 +239,9 @@ def similar_components(docs: DataFrame, folder: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    measured = kept(measure_sets(docs), "sets")
-    shared = kept(shared_signatures(signatures(docs, common_shingles(measured), boundary(measured))), "signatures")
+    counted = kept(measure_sets(docs), "sets")
+    measured = counted.where("part is null")
+    shared = kept(shared_signatures(signatures(docs, count_shingles(counted), boundary(measured))), "signatures")
     degree = shared.groupBy("node").agg(F.count("*").alias("degree"))
     drawn = kept(measured.select("node", "size", "sketch").join(degree, "node", "left_semi").dropDuplicates(["node"]), "sketches")
     components = degree.select("node", F.col("node").alias("component"), "degree")
@@ -222,17 +249,17 @@ def similar_components(docs: DataFrame, folder: str) -> DataFrame:
     for turn in range(STAR_ROUNDS + 1):
         members = shared.join(components, "node")
         split = members.groupBy("key").agg(
-            F.max(F.struct(*([F.col("degree")] if turn == 0 else []), F.xxhash64("node", F.lit(turn)), "node", "size", "component")).alias("hub"),
+            F.max(F.struct(*([F.col("degree")] if turn == 0 else []), F.xxhash64("node", F.lit(turn)), "node", "size", "left", "component")).alias("hub"),
             F.min("component").alias("low"), F.max("component").alias("high"),
         ).where("low <> high")
         ends = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
-        mine = members.select("key", F.col("node").alias("x"), F.col("size").alias("size_a"), F.col("component").alias("of_x"))
+        mine = members.select("key", F.col("node").alias("x"), F.col("size").alias("size_a"), F.col("left").alias("left_a"), F.col("component").alias("of_x"))
         if turn < STAR_ROUNDS:
-            other = split.select("key", F.col("hub.node").alias("y"), F.col("hub.size").alias("size_b"), F.col("hub.component").alias("of_y"))
+            other = split.select("key", F.col("hub.node").alias("y"), F.col("hub.size").alias("size_b"), F.col("hub.left").alias("left_b"), F.col("hub.component").alias("of_y"))
             pairs = mine.join(other, "key").where("of_x <> of_y")
         else:
             mine = mine.join(split.select("key"), "key", "left_semi")
-            pairs = mine.join(mine.toDF("key", "y", "size_b", "of_y"), "key").where("of_x < of_y")
+            pairs = mine.join(mine.toDF("key", "y", "size_b", "left_b", "of_y"), "key").where("of_x < of_y")
         pairs = may_be_similar(pairs.where(SIMILAR).select(*ends).distinct(), drawn)
         pairs = kept(pairs.join(tested, ["a", "b"], "left_anti"), f"pairs-{turn}")
         if pairs.isEmpty():
