@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stagecraft.operators import profile
 from stagecraft.operators.constraints import check_not_null as not_null_counts
 from stagecraft.operators.constraints import check_primary_key, check_type_limits as type_limit_report
-from stagecraft.operators.dependencies import dependency_frame
+from stagecraft.operators.dependencies import dependency_frame, discover_keys
 from stagecraft.operators.graph import connected_components
 from stagecraft.operators.relational import conflict_pairs, filter_blank, filter_equals, filter_null
 from stagecraft.plans.model import (
@@ -583,3 +583,9 @@ union all select 'customer_orig.address_groups_with_postcodes', count(*) from ({
 union all select 'transaction_orig.orphan_customer_ids', count(*) from ({ORPHAN_CUSTOMER_KEYS_SQL})
 union all select 'transaction_orig.orphan_rows', count(*) from ({ORPHAN_TRANSACTIONS_SQL})
 """
+
+
+def find_candidate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every minimal key of both staging tables: never NULL, and different for any two different rows."""
+    found = [(name, list(key)) for name, df in staging_tables(spark, source_dir).items() for key in discover_keys(df)]
+    return spark.createDataFrame(found, "table_name string, key_columns array<string>")

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from stagecraft.operators.dependencies import discover_dependencies
+from stagecraft.operators.dependencies import discover_dependencies, discover_keys
 from conftest import data_root
 
 
@@ -98,3 +98,19 @@ def test_staged_customer_dependencies_hold_and_are_minimal(spark):
         assert list(x) == sorted(x) and a not in x
         assert holds(x, a), (x, a)
         assert not any(holds(tuple(y for y in x if y != b), a) for b in x), (x, a)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_minimal_keys_match_exhaustive_search(spark, seed):
+    rnd = random.Random(seed)
+    cols = ["a", "b", "c", "d", "e"]
+    rows = [tuple(rnd.choice([*range(size), *nulls]) for size, nulls in ((5, ()), (4, ()), (6, (None,)), (3, ()), (4, ()))) for _ in range(30)]
+    distinct = set(rows)
+    keys = [
+        x for size in range(1, 6) for x in itertools.combinations(cols, size)
+        if "c" not in x and len({tuple(r[cols.index(c)] for c in x) for r in distinct}) == len(distinct)
+    ]
+    df = spark.createDataFrame(rows + rows[:4], "a int, b int, c int, d int, e int")
+    assert discover_keys(df) == sorted(x for x in keys if not any(set(y) < set(x) for y in keys))
+    assert discover_keys(df.limit(0)) == [(c,) for c in cols]
+    assert discover_keys(df.where("false").unionAll(df.where("c is null").limit(1))) == [("a",), ("b",), ("d",), ("e",)]
