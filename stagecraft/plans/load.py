@@ -121,11 +121,10 @@ class RetailLoad:
         """Validate, then write all five tables under ``output_dir`` or none of them.
 
         Returns one row per written table with its row count, read back from the
-        written files. Each table is computed once into a reliable checkpoint, so the
-        validation jobs and the writes read materialized rows instead of recomputing
-        the joins; nothing reaches ``output_dir`` until every check has passed.
+        written files. Only the two key maps are checkpointed, so each table is written
+        once; nothing reaches ``output_dir`` until every check has passed.
         """
-        tables = {name: df.checkpoint(eager=True) for name, df in self.tables().items()}
+        tables = self.tables()
         assert_valid(validate_tables(tables, TARGETS))
         paths = write_tables_together(spark, tables, output_dir)
         frames = [
