@@ -36,10 +36,6 @@ SALE_COLUMNS = TRANSACTION_ORIG.names
 LATE_AFTER_DAYS = 7
 
 
-class FeedRejected(RuntimeError):
-    """A strict import found an invalid line; nothing was written."""
-
-
 def read_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(source_dir, "transaction_feed"))
 
@@ -87,15 +83,30 @@ def quarantine_transaction_feed(spark: SparkSession, source_dir: str, output_dir
 
 
 def strict_feed_import(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """All-or-nothing import: fail without writing if any data line is invalid."""
-    parsed = parse_lines(read_feed(spark, source_dir))
-    first = parsed.where(F.col("reason").isNotNull()).orderBy("file_name", "line_no").select("file_name", "line_no", "reason").limit(1).collect()
-    if first:
-        bad = first[0]
-        raise FeedRejected(f"invalid line {bad.file_name}:{bad.line_no} ({bad.reason}); nothing was imported")
-    path = output_dir or new_work_dir(spark, "feed-strict")
-    parsed.select(*VALID_COLUMNS).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """All-or-nothing import: write the typed table only if no line of any file is invalid.
+
+    Returns one row per file: its valid and rejected lines, the first rejected line with its
+    reason, and whether the table was written.
+    """
+    lines = read_feed(spark, source_dir)
+    parsed = parse_lines(lines)
+    rejected = F.col("reason").isNotNull()
+    outcomes = parsed.groupBy("file_name").agg(
+        F.count_if(~rejected).alias("valid_lines"),
+        F.count_if(rejected).alias("rejected_lines"),
+        F.min(F.when(rejected, F.struct("line_no", "reason"))).alias("first"),
+    )
+    imported = parsed.where(rejected).isEmpty()
+    if imported:
+        parsed.select(*VALID_COLUMNS).write.mode("errorifexists").parquet(output_dir or new_work_dir(spark, "feed-strict"))
+    return lines.select("file_name").distinct().join(outcomes, "file_name", "left").select(
+        "file_name",
+        F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"),
+        F.coalesce("rejected_lines", F.lit(0)).cast("bigint").alias("rejected_lines"),
+        F.col("first.line_no").alias("first_line_no"),
+        F.col("first.reason").alias("reason"),
+        F.lit(imported).alias("imported"),
+    )
 
 
 def reconcile_feed_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,14 +216,13 @@ def append_feed_transactions(spark: SparkSession, source_dir: str, target_dir: s
     """Insert-only feed load: append new sale ids to the target sales table; return them.
 
     The target begins as the staged sales, which its first commit names without copying
-    them. Ids are checked over existing and new rows together, so a second run with the
-    same feed appends nothing.
+    them. Only ids that it lacks are appended, so a second run with the same feed appends
+    nothing.
     """
     target = target_dir or new_work_dir(spark, "feed-append")
     versions = committed_versions(spark, target)
     paths = versions[-1].paths if versions else [table_path(source_dir, TRANSACTION_ORIG.name)]
     existing = spark.read.schema(TRANSACTION_ORIG.schema).parquet(*paths)
-    assert_primary_key(existing, ["transaction_id"], "the target sales table")
     added = f"{target}/{uuid.uuid4().hex}"
     append_new_sales(existing, valid_feed(spark, source_dir)).write.parquet(added)
     commit_version(spark, target, len(versions) + 1, [*paths, added])

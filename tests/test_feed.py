@@ -298,3 +298,35 @@ def test_appends_repeat_no_id_or_key(spark, scratch, two_deliveries):
     assert sorted(r.transaction_id for r in spark.read.parquet(*paths).collect()) == [1, 2, 3]
     keys = lambda source: sorted((r.product_id, r.product_id_old, r.brand) for r in feed.feed_new_product_variants(spark, source, f"{scratch}/products").collect())
     assert [keys(first), keys(first), keys(both)] == [[(2, 5, "Giant")], [], [(3, 6, "Norco"), (4, 7, "Norco")]]
+
+
+def test_strict_import_writes_everything_or_nothing(spark, scratch):
+    # Made-up feeds: one without and one with an invalid line, and a file that is only a header.
+    header = ",".join(feed.SALE_COLUMNS)
+    good = [("a.csv", 1, header), ("a.csv", 2, "1,7,1,2026-01-01,true,Approved,Velo,Road,low,small,10.00,5.00"), ("b.csv", 1, header)]
+    bad = [("b.csv", 3, ",7,1,2026-01-01,true,Approved,Velo,Road,low,small,10.00,5.00"), ("b.csv", 2, "too,short")]
+    for name, rows in (("good", good), ("bad", good + bad)):
+        spark.createDataFrame(rows, feed.FEED_SCHEMA).write.parquet(f"{scratch}/{name}/transaction_feed.parquet")
+    found = {r.file_name: tuple(r)[1:] for r in feed.strict_feed_import(spark, f"{scratch}/good", f"{scratch}/typed").collect()}
+    assert found == {"a.csv": (1, 0, None, None, True), "b.csv": (0, 0, None, None, True)}
+    assert [r.transaction_id for r in spark.read.parquet(f"{scratch}/typed").collect()] == [1]
+    found = {r.file_name: tuple(r)[1:] for r in feed.strict_feed_import(spark, f"{scratch}/bad", f"{scratch}/none").collect()}
+    assert found == {"a.csv": (1, 0, None, None, False), "b.csv": (0, 2, 2, "field_count", False)}
+    assert not os.path.exists(f"{scratch}/none")
+
+
+def test_a_second_call_of_the_resumable_load_applies_no_file(spark, scratch, monkeypatch):
+    source = os.path.join(data_root(), "sf0.001")
+    state = f"{scratch}/state"
+    monkeypatch.setattr(resume, "default_state_dir", lambda *_: state)
+    first = resume.resume_feed_load(spark, source)
+    applied = spark.read.json(f"{state}/applied").count()
+    monkeypatch.setattr(resume.ResumableFeedLoad, "_record", None)  # would fail if a file were applied again
+    second = resume.resume_feed_load(spark, source)
+    assert applied > 0 and second.count() == first.count() and second.exceptAll(first).isEmpty()
+
+
+def test_the_state_folder_follows_the_staged_rows(spark):
+    staged = feed.read_staging(spark, os.path.join(data_root(), "sf0.001"), feed.TRANSACTION_ORIG)
+    folders = [resume.default_state_dir(spark, "x", df) for df in (staged, staged.repartition(5), staged.where("transaction_id > 1"))]
+    assert folders[0] == folders[1] != folders[2]
