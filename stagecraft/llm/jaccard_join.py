@@ -16,9 +16,9 @@ Li, "Overlap Set Similarity Joins with Theoretical Guarantees", 2018):
 
 Equal sets are one node from the start, so copies never meet each other. The members of a
 list are first compared with its best-connected one only; members that this leaves in
-different components are then compared pair by pair, so no link is missed. A bitmap of
-each set bounds the overlap of a candidate pair from above; pairs that pass are verified
-on the whole sets.
+different components are then compared pair by pair, so no link is missed. A small bitmap
+of each set, and then a larger one, bound the overlap of a candidate pair from above; pairs
+that pass are verified on the whole sets.
 
 Words are lower-cased (A-Z) and separated by ASCII white space. A text of fewer than five
 words is one shingle; a NULL or blank one has none and links with nothing. Shingles and sets
@@ -45,8 +45,9 @@ STAR_ROUNDS = 2
 COUNTERS = 1 << 22
 COUNTER_PARTS = 16
 LARGEST_SMALL_SET = 200
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 25
 SKETCH_WORDS = 64
+OUTLINE_WORDS = 16
 SIMILAR = "5 * least(size_a, size_b) >= 4 * greatest(size_a, size_b) and 9 * least(left_a, left_b) >= 4 * (size_a + size_b)"
 _PLACE = tx.mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -72,13 +73,13 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray], np.n
         yield start, sets, np.array([tx.mix(s.sum(keepdims=True) ^ np.uint64(len(s)))[0] if len(s) else 0 for s in sets], np.uint64).view(np.int64)
 
 
-def sketches(sets: list[np.ndarray]) -> pa.Array:
-    """A bitmap of each set, with the bit of every shingle's hash set."""
-    bits = np.zeros((len(sets), SKETCH_WORDS * 64), np.uint8)
+def sketches(sets: list[np.ndarray], size: int = SKETCH_WORDS) -> pa.Array:
+    """A bitmap of ``size`` 64-bit words of each set, with the bit of every shingle's hash set."""
+    bits = np.zeros((len(sets), size * 64), np.uint8)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    bits[row, np.concatenate(sets) % np.uint64(SKETCH_WORDS * 64)] = 1
+    bits[row, np.concatenate(sets) % np.uint64(size * 64)] = 1
     words = np.packbits(bits, axis=1).view(np.int64).ravel()
-    return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH_WORDS, words)
+    return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * size, words)
 
 
 def counter_of(shingles: np.ndarray) -> np.ndarray:
@@ -87,12 +88,12 @@ def counter_of(shingles: np.ndarray) -> np.ndarray:
 
 
 def measure_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, node (hash of the set, NULL if empty), size and sketch (bitmap) of every row.
+    """doc_id, node (hash of the set, NULL if empty), size, sketch and outline (large and small bitmap) of every row.
 
     Further rows, which have a ``part``, hold the counters of each task's shingles instead.
     """
-    names = ["doc_id", "node", "size", "sketch", "part", "counters"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary()]
+    names = ["doc_id", "node", "size", "sketch", "outline", "part", "counters"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary()]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint32)
@@ -101,31 +102,34 @@ def measure_sets(docs: DataFrame) -> DataFrame:
                 distinct = np.unique(nodes, return_index=True)[1]
                 total += np.bincount(counter_of(np.concatenate([sets[i] for i in distinct])), minlength=COUNTERS).astype(np.uint32)
                 sizes = np.array([len(s) for s in sets])
-                columns = [batch["doc_id"].slice(start, len(sets)), pa.array(nodes, mask=sizes == 0), pa.array(sizes), sketches(sets)]
-                yield pa.RecordBatch.from_arrays([*columns, *[pa.nulls(len(sets), kind) for kind in kinds[4:]]], names)
+                columns = [batch["doc_id"].slice(start, len(sets)), pa.array(nodes, mask=sizes == 0), pa.array(sizes), sketches(sets), sketches(sets, OUTLINE_WORDS)]
+                yield pa.RecordBatch.from_arrays([*columns, *[pa.nulls(len(sets), kind) for kind in kinds[5:]]], names)
         if total.any():
             packed = [zstandard.compress(part.tobytes(), 1) for part in np.split(total, COUNTER_PARTS)]
-            columns = [*[pa.nulls(COUNTER_PARTS, kind) for kind in kinds[:4]], pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(packed)]
+            columns = [*[pa.nulls(COUNTER_PARTS, kind) for kind in kinds[:5]], pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(packed)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "doc_id long, node long, size long, sketch array<long>, part int, counters binary"
+    schema = "doc_id long, node long, size long, sketch array<long>, outline array<long>, part int, counters binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, schema)
 
 
 def count_shingles(measured: DataFrame) -> np.ndarray:
-    """The counters of all documents: for each place, how many sets hold a shingle that belongs there."""
+    """How common the shingles of each place in the table of counters are, in steps of about a tenth.
+
+    The coarse steps also keep chance differences between rare shingles out of their order.
+    """
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(COUNTERS // COUNTER_PARTS, np.uint64)
         for packed in table["counters"]:
             total += np.frombuffer(zstandard.decompress(packed.as_py()), np.uint32)
-        total = np.minimum(total, 2**32 - 1).astype(np.uint32)
-        return pa.table({"part": table["part"][:1], "counters": pa.array([total.tobytes()], pa.binary())})
+        steps = np.minimum(8 * np.log2(1.0 + total), 255).astype(np.uint8)
+        return pa.table({"part": table["part"][:1], "counters": pa.array([steps.tobytes()], pa.binary())})
 
-    counters = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.uint32)
+    counters = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.uint8)
     tasks = measured.where("part is not null").select("part", "counters")
     for part, total in tasks.groupBy("part").applyInArrow(add, "part int, counters binary").collect():
-        counters[part] = np.frombuffer(total, np.uint32)
+        counters[part] = np.frombuffer(total, np.uint8)
     return counters.ravel()
 
 
@@ -211,13 +215,13 @@ def sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(select, "node long, shingles array<long>").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
-def may_be_similar(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose bitmaps leave room for enough common shingles.
+def may_be_similar(pairs: DataFrame, drawn: DataFrame, bitmap: str) -> DataFrame:
+    """The pairs (a, b) whose bitmaps (``sketch`` or ``outline``) leave room for enough common shingles.
 
     Each bit that only one set has is a shingle that the other lacks.
     """
-    with_a = pairs.join(drawn.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("of_a")), "a")
-    with_both = with_a.join(drawn.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("of_b")), "b")
+    with_a = pairs.join(drawn.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col(bitmap).alias("of_a")), "a")
+    with_both = with_a.join(drawn.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col(bitmap).alias("of_b")), "b")
     lacking = "aggregate(zip_with({}, {}, (x, y) -> bit_count(x & ~y)), 0, (sum, n) -> sum + n)"
     room = F.least(F.col("size_a") - F.expr(lacking.format("of_a", "of_b")), F.col("size_b") - F.expr(lacking.format("of_b", "of_a")))
     return with_both.where(9 * room >= 4 * (F.col("size_a") + F.col("size_b"))).select("a", "b")
@@ -243,7 +247,7 @@ def similar_components(docs: DataFrame, folder: str) -> DataFrame:
     measured = counted.where("part is null")
     shared = kept(shared_signatures(signatures(docs, count_shingles(counted), boundary(measured))), "signatures")
     degree = shared.groupBy("node").agg(F.count("*").alias("degree"))
-    drawn = kept(measured.select("node", "size", "sketch").join(degree, "node", "left_semi").dropDuplicates(["node"]), "sketches")
+    drawn = kept(measured.select("node", "size", "sketch", "outline").join(degree, "node", "left_semi").dropDuplicates(["node"]), "sketches")
     components = degree.select("node", F.col("node").alias("component"), "degree")
     links = tested = spark.createDataFrame([], "a long, b long")
     for turn in range(STAR_ROUNDS + 1):
@@ -260,7 +264,7 @@ def similar_components(docs: DataFrame, folder: str) -> DataFrame:
         else:
             mine = mine.join(split.select("key"), "key", "left_semi")
             pairs = mine.join(mine.toDF("key", "y", "size_b", "left_b", "of_y"), "key").where("of_x < of_y")
-        pairs = may_be_similar(pairs.where(SIMILAR).select(*ends).distinct(), drawn)
+        pairs = may_be_similar(may_be_similar(pairs.where(SIMILAR).select(*ends).distinct(), drawn, "outline"), drawn, "sketch")
         pairs = kept(pairs.join(tested, ["a", "b"], "left_anti"), f"pairs-{turn}")
         if pairs.isEmpty():
             continue
