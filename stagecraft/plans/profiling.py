@@ -17,6 +17,7 @@ from stagecraft.operators.constraints import check_not_null as not_null_counts
 from stagecraft.operators.constraints import check_primary_key, check_type_limits as type_limit_report
 from stagecraft.operators.dependencies import dependency_frame, discover_keys
 from stagecraft.operators.graph import connected_components
+from stagecraft.operators.inclusion import inclusion_dependencies
 from stagecraft.operators.relational import conflict_pairs, filter_blank, filter_equals, filter_null
 from stagecraft.plans.model import (
     ADDRESS_DEPENDENCY,
@@ -29,7 +30,7 @@ from stagecraft.plans.model import (
     STAGING,
     TRANSACTION_ORIG,
 )
-from stagecraft.sources.staging import read_staging, table_path
+from stagecraft.sources.staging import read_staging, scan, table_path
 
 
 def staging_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -589,3 +590,11 @@ def find_candidate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every minimal key of both staging tables: never NULL, and different for any two different rows."""
     found = [(name, list(key)) for name, df in staging_tables(spark, source_dir).items() for key in discover_keys(df)]
     return spark.createDataFrame(found, "table_name string, key_columns array<string>")
+
+
+REFERRING_TABLES = ["transaction_orig", "customer_orig", "customer", "supplier", "part", "orders", "lineitem", "nation", "region"]
+
+
+def find_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns refer to a key of another, in all tables of the shop, and the values that break each reference."""
+    return inclusion_dependencies({name: scan(spark, table_path(source_dir, name)) for name in REFERRING_TABLES})
