@@ -8,8 +8,8 @@ import os
 import re
 
 from conftest import data_root
-from pyspark.sql import functions as F
 
+from stagecraft.operators.dependencies import ColumnSets
 from stagecraft.plans import feed, load, profiling
 
 
@@ -62,18 +62,11 @@ def test_small_key_map_is_broadcast_after_its_size_is_measured(spark):
     assert "BroadcastHashJoin" in plan_of(loader.transactions())
 
 
-def test_dependency_classes_are_combined_before_the_shuffle(spark):
-    from stagecraft.operators import dependencies
-
-    df = spark.createDataFrame([(i % 3, i % 5, "x") for i in range(40)], "a int, b int, c string")
-    cells = df.withColumn("row", F.monotonically_increasing_id()).select(
-        F.lit(0).alias("y"), "row", F.col("a").alias("cx"), F.col("b").alias("cb")
-    )
-    pairs, classes, e = dependencies._classes(cells, ["cx", "cb"])
-    plan = plan_of(classes)
+def test_groups_of_the_dependency_search_are_combined_before_the_shuffle(spark):
+    df = spark.createDataFrame([(i % 3, i % 5, str(i)) for i in range(40)], "a int, b int, c string")
+    groups = ColumnSets(df, df.columns).groups([0b011, 0b001])
+    plan = plan_of(groups)
     # A final aggregation above the shuffle and a partial one below it.
     assert re.search(r"HashAggregate \(\d+\)\n\s*\+- Exchange \(\d+\)\n\s*\+- \*? ?HashAggregate", plan)
     assert "SinglePartition" not in plan
-    assert e == {0: 40 - 15}
-    pairs.unpersist()
-    classes.unpersist()
+    assert {r.x: r["count"] for r in groups.groupBy("x").count().collect()} == {0b011: 15, 0b001: 3}
