@@ -28,7 +28,7 @@ ids included; a component of NULL ids alone has a NULL name. Other columns play
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -88,12 +88,12 @@ def counter_of(shingles: np.ndarray) -> np.ndarray:
 
 
 def measure_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, node (hash of the set, NULL if empty), size, sketch and outline (large and small bitmap) of every row.
+    """doc_id, node (hash of the set, NULL if empty) and size of every row.
 
     Further rows, which have a ``part``, hold the counters of each task's shingles instead.
     """
-    names = ["doc_id", "node", "size", "sketch", "outline", "part", "counters"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary()]
+    names = ["doc_id", "node", "size", "part", "counters"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint32)
@@ -102,15 +102,14 @@ def measure_sets(docs: DataFrame) -> DataFrame:
                 distinct = np.unique(nodes, return_index=True)[1]
                 total += np.bincount(counter_of(np.concatenate([sets[i] for i in distinct])), minlength=COUNTERS).astype(np.uint32)
                 sizes = np.array([len(s) for s in sets])
-                columns = [batch["doc_id"].slice(start, len(sets)), pa.array(nodes, mask=sizes == 0), pa.array(sizes), sketches(sets), sketches(sets, OUTLINE_WORDS)]
-                yield pa.RecordBatch.from_arrays([*columns, *[pa.nulls(len(sets), kind) for kind in kinds[5:]]], names)
+                columns = [batch["doc_id"].slice(start, len(sets)), pa.array(nodes, mask=sizes == 0), pa.array(sizes)]
+                yield pa.RecordBatch.from_arrays([*columns, *[pa.nulls(len(sets), kind) for kind in kinds[3:]]], names)
         if total.any():
             packed = [zstandard.compress(part.tobytes(), 1) for part in np.split(total, COUNTER_PARTS)]
-            columns = [*[pa.nulls(COUNTER_PARTS, kind) for kind in kinds[:5]], pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(packed)]
+            columns = [*[pa.nulls(COUNTER_PARTS, kind) for kind in kinds[:3]], pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(packed)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "doc_id long, node long, size long, sketch array<long>, outline array<long>, part int, counters binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, node long, size long, part int, counters binary")
 
 
 def count_shingles(measured: DataFrame) -> np.ndarray:
@@ -190,29 +189,40 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
     return among.where("low <> high and 9 * left >= 4 * (size + least)").select("key", "node", "size", "left").distinct()
 
 
-def sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) of the wanted nodes.
+def describe_sets(docs: DataFrame, measured: DataFrame, nodes: DataFrame, describe: Callable[[list[np.ndarray]], list[pa.Array]], schema: str) -> DataFrame:
+    """One row for each wanted node: the node and what ``describe`` tells of its set, in columns of ``schema``.
 
-    A bitmap of fixed size drops most other sets before they leave their task.
+    Each node is read from one of its documents. A bitmap of their ids, of fixed size, drops
+    most other texts before they are cut into words; a join drops the rest.
     """
-    bit = F.pmod("node", F.lit(FILTER_BITS)) + 1
+    chosen = measured.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
+    bit = F.pmod("doc_id", F.lit(FILTER_BITS)) + 1
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    found = nodes.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    found = chosen.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     for bucket, part in found.collect():
         bits[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
+    names = ["node", *[column.split()[0] for column in schema.split(", ")]]
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, sets, nodes in shingle_sets(batch["text"]):
-                place = nodes % FILTER_BITS
-                wanted = (bits[place >> 3] >> (place & 7)) & 1
-                first = np.unique(nodes, return_index=True)[1]
-                chosen = [int(i) for i in first if wanted[i] and len(sets[i])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes[chosen]), pa.array([sets[i].view(np.int64) for i in chosen], pa.list_(pa.int64()))], ["node", "shingles"]
-                )
+            place = batch["doc_id"].fill_null(0).to_numpy() % FILTER_BITS
+            wanted = ((bits[place >> 3] >> (place & 7)) & 1).astype(bool) | batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
+            for _, sets, nodes in shingle_sets(batch["text"].filter(pa.array(wanted))):
+                first = [i for i in np.unique(nodes, return_index=True)[1].tolist() if len(sets[i])]
+                if first:
+                    yield pa.RecordBatch.from_arrays([pa.array(nodes[first]), *describe([sets[i] for i in first])], names)
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(select, f"node long, {schema}")
+    return rows.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
+def draw(sets: list[np.ndarray]) -> list[pa.Array]:
+    """Size, large bitmap and small bitmap of each set."""
+    return [pa.array([len(s) for s in sets]), sketches(sets), sketches(sets, OUTLINE_WORDS)]
+
 
-    return docs.select("text").mapInArrow(select, "node long, shingles array<long>").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+def list_shingles(sets: list[np.ndarray]) -> list[pa.Array]:
+    return [pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
 
 
 def may_be_similar(pairs: DataFrame, drawn: DataFrame, bitmap: str) -> DataFrame:
@@ -247,7 +257,7 @@ def similar_components(docs: DataFrame, folder: str) -> DataFrame:
     measured = counted.where("part is null")
     shared = kept(shared_signatures(signatures(docs, count_shingles(counted), boundary(measured))), "signatures")
     degree = shared.groupBy("node").agg(F.count("*").alias("degree"))
-    drawn = kept(measured.select("node", "size", "sketch", "outline").join(degree, "node", "left_semi").dropDuplicates(["node"]), "sketches")
+    drawn = kept(describe_sets(docs, measured, degree.select("node"), draw, "size long, sketch array<long>, outline array<long>"), "sketches")
     components = degree.select("node", F.col("node").alias("component"), "degree")
     links = tested = spark.createDataFrame([], "a long, b long")
     for turn in range(STAR_ROUNDS + 1):
@@ -270,7 +280,7 @@ def similar_components(docs: DataFrame, folder: str) -> DataFrame:
             continue
         tested = tested.union(pairs)
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = kept(sets_of(docs, nodes), f"shingles-{turn}")
+        sets = kept(describe_sets(docs, measured, nodes, list_shingles, "shingles array<long>"), f"shingles-{turn}")
         links = links.union(kept(verified(pairs, sets), f"links-{turn}"))
         found = connected_components(links, "a", "b")
         components = degree.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "degree")
