@@ -120,3 +120,15 @@ def test_folding_is_the_same_for_plain_and_other_texts(spark):
     texts = [None, "", " ", "A b\n", "\x1c\x1fQ\x00\x0b", "x\x7fY", " Straße ", "é ", "É", "İ", "KK"]
     found = spark.createDataFrame([(text,) for text in texts], "text string").select("text", folded(F.col("text")).alias("folded")).collect()
     assert {row.text: row.folded for row in found} == {text: fold_value(text) for text in texts}
+
+
+def test_load_after_the_feed_holds_every_sale_and_customer(spark, scratch):
+    source = os.path.join(data_root(), "sf0.001")
+    used = {key: sale[2] for key, (sale, *_) in staged_sales(spark, source).items()}
+    latest = sorted(((name, number, sale) for name, number, reason, sale in feed_lines(spark, source) if reason is None), key=lambda line: line[:2])
+    used |= {sale["transaction_id"]: sale["customer_id"] for _, _, sale in latest}
+    known = {row.customer_id for row in read_staging(spark, source, CUSTOMER_ORIG).select("customer_id").collect()}
+    counts = {row[0]: row[1] for row in feed.normalize_with_feed(spark, source, f"{scratch}/load").collect()}
+    assert counts["transactions"] == len(used)
+    assert counts["customers"] == len(known | set(used.values()))
+    assert counts["products"] == counts["products_id_corr"]
