@@ -23,7 +23,8 @@ that pass are verified on the whole sets.
 Words are lower-cased (A-Z) and separated by ASCII white space. A text of fewer than five
 words is one shingle; a NULL or blank one has none and links with nothing. Shingles and sets
 are compared by 64-bit hashes. Every input row gets a result row, repeated rows and NULL
-ids included; a component of NULL ids alone has a NULL name. Other columns play no part.
+ids included; a component of NULL ids alone has a NULL name. An empty table gives no rows.
+Other columns play no part.
 """
 
 from __future__ import annotations

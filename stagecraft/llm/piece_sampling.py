@@ -11,7 +11,8 @@ piece's is taken as proportional to 1 / (rank + 2.7) ** sharpness, Zipf's law fo
 
 Decoding gives back every text exactly: spaces, line ends and unknown characters too.
 NULL and empty texts have no pieces and decode to an empty text. Rows with equal keys and
-texts get equal pieces. Only the key and text columns of the input play a part.
+texts get equal pieces. An empty table gives no rows. Only the key and text columns play a
+part.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ scoring is one lookup and one mean per text.
 
 Scores lie between 0 and 1 and are never NULL: a NULL, empty or blank text gets the score
 of a text without features. The result has one row per input row, repeated rows included,
-and other columns of the input play no part.
+and none for an empty table. Other columns of the input play no part.
 """
 
 from __future__ import annotations

@@ -6,8 +6,8 @@ bit. A policy is a named set of rules, so a new version of it re-reads only the
 Everything is built-in Spark functions on one row at a time: the ledger has no shuffle.
 
 NULL and blank texts have no words, no other measurements than 0, and fail ``few_words``.
-The ledger has a row per input row, repeated rows included; only the id and text columns
-of the input play a part.
+The ledger has a row per input row, repeated rows included, and none for an empty table.
+Only the id and text columns of the input play a part.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Language-model scores from a probabilistic suffix tree over bytes.
 
 The model reads a text as its lower-cased words, a space after each, and an end mark. A
-context, the last few bytes, becomes a state of the tree if what follows it diverges
-enough from what follows its suffix one byte shorter. Each state's next-byte distribution
+context, the last ``CONTEXT`` bytes or fewer, becomes a state of the tree if what follows
+it diverges enough from what follows its suffix one byte shorter. Each state's next-byte distribution
 is smoothed with that of its suffix, and a byte is scored by the longest suffix of its
 history that is a state (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 

@@ -11,7 +11,8 @@ Vectors and queries are dealt into blocks by their id, every block of queries me
 block of vectors, and each meeting sends on k rows a query. Vectors that are NULL or hold
 a NULL, NaN or infinite component take no part, nor do NULL ids. Vectors are compared
 only with those of the same length. Repeated rows of an id count once, with their
-smallest vector. A query with fewer candidates than k gets them all.
+smallest vector. A query with fewer candidates than k gets them all. An empty
+table gives no rows.
 """
 
 from __future__ import annotations

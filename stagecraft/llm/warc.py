@@ -13,7 +13,7 @@ retried task repeats; only what finished tasks report is ever read.
 
 NULL html is an empty payload, and a NULL URL an empty one. Of repeated rows with the
 smallest page id, each keeps its payload. Rows with a NULL page id revisit a page that has
-one. Only the page_id, url and html columns of the input play a part.
+one. An empty table gives no rows. Only the page_id, url and html columns play a part.
 """
 
 from __future__ import annotations
