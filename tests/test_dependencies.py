@@ -7,7 +7,8 @@ import random
 
 import pytest
 
-from stagecraft.operators.dependencies import discover_dependencies, discover_keys
+from stagecraft.operators import dependencies
+from stagecraft.operators.dependencies import ColumnSets, discover_dependencies, discover_keys
 from conftest import data_root
 
 
@@ -114,3 +115,24 @@ def test_minimal_keys_match_exhaustive_search(spark, seed):
     assert discover_keys(df) == sorted(x for x in keys if not any(set(y) < set(x) for y in keys))
     assert discover_keys(df.limit(0)) == [(c,) for c in cols]
     assert discover_keys(df.where("false").unionAll(df.where("c is null").limit(1))) == [("a",), ("b",), ("d",), ("e",)]
+
+
+def small_groups(monkeypatch):
+    """Limits at which even a small table has groups that must be divided."""
+    for name, rows in {"SAMPLE_ROWS": 6, "PAIRED_ROWS": 3, "LARGEST_GROUP": 8}.items():
+        monkeypatch.setattr(dependencies, name, rows)
+
+
+def made_rows(seed, count=90):
+    rnd = random.Random(seed)
+    rows = [(rnd.randrange(40), rnd.choice([None, "x", "y"]), rnd.randrange(3), rnd.choice([0] * 6 + [*range(9)]), rnd.randrange(12)) for _ in range(count)]
+    return rows + [rows[0]] * 12
+
+
+def test_candidates_with_a_common_column_share_one_grouping_of_the_rows(spark, monkeypatch):
+    groupings = []
+    compare = ColumnSets._compare_groups
+    monkeypatch.setattr(ColumnSets, "_compare_groups", lambda self, rows, by, sets: groupings.append(by) or compare(self, rows, by, sets))
+    df = spark.createDataFrame([(i, i % 7, i % 5, i % 3) for i in range(200)], "a int, b int, c int, d int")
+    ColumnSets(df, df.columns).compare([0b0001, 0b0011, 0b0101, 0b1001, 0b0111])
+    assert groupings == [0b0001]
