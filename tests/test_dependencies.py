@@ -136,3 +136,16 @@ def test_candidates_with_a_common_column_share_one_grouping_of_the_rows(spark, m
     df = spark.createDataFrame([(i, i % 7, i % 5, i % 3) for i in range(200)], "a int, b int, c int, d int")
     ColumnSets(df, df.columns).compare([0b0001, 0b0011, 0b0101, 0b1001, 0b0111])
     assert groupings == [0b0001]
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_keys_of_a_table_with_large_groups_match_exhaustive_search(spark, monkeypatch, seed):
+    small_groups(monkeypatch)
+    cols, rows = ["a", "b", "c", "d", "e"], made_rows(seed, 40)
+    distinct = set(rows)
+    keys = [
+        x for size in range(1, 6) for x in itertools.combinations(cols, size)
+        if "b" not in x and len({tuple(r[cols.index(c)] for c in x) for r in distinct}) == len(distinct)
+    ]
+    df = spark.createDataFrame(rows, "a int, b string, c int, d int, e int")
+    assert discover_keys(df) == sorted(x for x in keys if not any(set(y) < set(x) for y in keys))
