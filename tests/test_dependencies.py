@@ -8,7 +8,9 @@ import random
 import pytest
 
 from stagecraft.operators import dependencies
+from stagecraft.operators.decompose import project, rejoin
 from stagecraft.operators.dependencies import ColumnSets, discover_dependencies, discover_keys
+from stagecraft.plans.decompose import decompose_table
 from conftest import data_root
 
 
@@ -149,3 +151,12 @@ def test_keys_of_a_table_with_large_groups_match_exhaustive_search(spark, monkey
     ]
     df = spark.createDataFrame(rows, "a int, b string, c int, d int, e int")
     assert discover_keys(df) == sorted(x for x in keys if not any(set(y) < set(x) for y in keys))
+
+
+def test_split_of_a_table_with_large_groups_keeps_its_rows(spark, monkeypatch):
+    small_groups(monkeypatch)
+    rows = [(i, i % 4, f"name {i % 4}", None if i % 4 == 3 else "k") for i in range(60)]
+    df = spark.createDataFrame(rows, "id int, kind int, name string, note string")
+    relations = decompose_table(df, "t")
+    assert len(relations) > 1
+    assert sorted(rejoin({r.name: project(df, r) for r in relations}, relations).select(*df.columns).collect()) == sorted(df.collect())
