@@ -160,3 +160,11 @@ def test_split_of_a_table_with_large_groups_keeps_its_rows(spark, monkeypatch):
     relations = decompose_table(df, "t")
     assert len(relations) > 1
     assert sorted(rejoin({r.name: project(df, r) for r in relations}, relations).select(*df.columns).collect()) == sorted(df.collect())
+
+
+@pytest.mark.parametrize("seed", [8, 9])
+def test_dependencies_of_a_table_with_large_groups_match_exhaustive_search(spark, monkeypatch, seed):
+    small_groups(monkeypatch)
+    cols, rows = ["a", "b", "c", "d", "e"], made_rows(seed)
+    df = spark.createDataFrame(rows, "a int, b string, c int, d int, e int")
+    assert set(discover_dependencies(df)) == brute_force(rows, cols)
