@@ -39,13 +39,20 @@ from stagecraft.sources.feed import QUARANTINE_COLUMNS, VALID_COLUMNS, parse_lin
 
 FEED_SCHEMA = "file_name string, line_no bigint, line string"
 CURRENT_COLUMNS = ["transaction_id", "file_name", "line_no", *[c for c in VALID_COLUMNS if c not in ("file_name", "line_no", "transaction_id")]]
+BATCH_BYTES = 128 * 1024 * 1024
 
 
 def feed_line_stream(spark: SparkSession, source_path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of feed lines from Parquet files under ``source_path``."""
+    """Streaming DataFrame of feed lines from Parquet files under ``source_path``.
+
+    Unless the number of files is given, a micro-batch takes files up to ``BATCH_BYTES``:
+    every batch visits the whole state, so many small ones cost more than their rows.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(source_path)
 
 
@@ -188,7 +195,7 @@ def _feed_source(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A stream watches folders and patterns, not single files, so the name is given as a pattern.
     """
-    return feed_line_stream(spark, f"{source_dir}/transaction_feed.parque[t]", files_per_trigger=1)
+    return feed_line_stream(spark, f"{source_dir}/transaction_feed.parque[t]")
 
 
 def stream_feed_transactions(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -137,3 +137,11 @@ def test_stream_daily_totals_and_file_status_match_batch(spark, scratch):
     parsed = feed.parse_lines(feed.read_feed(spark, source)).select("file_name", F.coalesce("reason", F.lit("valid")).alias("reason"))
     expected = parsed.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
     assert status.exceptAll(expected).count() == 0 and expected.exceptAll(status).count() == 0
+
+
+def test_small_feed_files_share_a_micro_batch(spark, scratch):
+    lines = spark.createDataFrame([(f"f{i}.csv", 2, "not a sale") for i in range(5)], feed_stream.FEED_SCHEMA)  # made up for this test
+    lines.repartitionByRange(5, "file_name").write.parquet(os.path.join(scratch, "transaction_feed.parquet"))
+    status = feed_stream.stream_feed_file_status(spark, scratch, os.path.join(scratch, "status"))
+    assert {(r.file_name, r.reason, r.lines) for r in status.collect()} == {(f"f{i}.csv", "field_count", 1) for i in range(5)}
+    assert len([name for name in os.listdir(os.path.join(scratch, "status", "file_status")) if name.startswith("batch_id=")]) == 1
