@@ -9,9 +9,9 @@ build on it:
   greatest ``(file_name, line_no)`` in a streaming aggregation's state (no watermark:
   a late sale is never dropped) and upserts changed keys into a keyed sink; rejected
   lines go to a quarantine file sink.
-* :func:`stream_daily_totals` keeps the current version of each sale in per-key state
-  and emits a retraction of the old version plus the new one whenever a version
-  changes, so daily totals stay exact as corrections and late sales arrive.
+* :func:`stream_daily_totals` keeps the current version of each sale in the same way and
+  logs it whenever it changes. Each logged version retracts the one before it, so daily
+  totals stay exact as corrections and late sales arrive.
 * :func:`stream_file_status` counts valid and rejected lines per file and reason.
 
 Because the winner is the greatest ``(file_name, line_no)``, results do not depend on
@@ -26,13 +26,10 @@ batches are summed).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from decimal import Decimal
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stagecraft.session import new_work_dir
 from stagecraft.sources.feed import QUARANTINE_COLUMNS, VALID_COLUMNS, parse_lines
@@ -75,16 +72,21 @@ class KeyedBatchSink:
 
 
 class DeltaLogSink:
-    """foreachBatch sink that stores signed deltas, one overwrite-idempotent folder per batch."""
+    """foreachBatch sink that stores new versions by key, one overwrite-idempotent folder per batch."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, key: Sequence[str]) -> None:
         self.path = path.rstrip("/")
+        self.key = list(key)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("batch_id")
+        """Every version with ``sign`` 1, and again with -1 once a later batch replaces it."""
+        log = spark.read.parquet(self.path)
+        following = F.lead("batch_id").over(Window.partitionBy(*self.key).orderBy("batch_id"))
+        signs = F.when(following.isNull(), F.array(F.lit(1))).otherwise(F.array(F.lit(1), F.lit(-1)))
+        return log.withColumn("__signs", signs).withColumn("sign", F.explode("__signs")).drop("batch_id", "__signs")
 
 
 def _run(query_builder, checkpoint: str):
@@ -98,6 +100,12 @@ def _run(query_builder, checkpoint: str):
 # --- current version of every sale ----------------------------------------------------------
 
 
+def current_versions(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per sale, these columns of its valid line with the greatest file name and line number."""
+    winner = F.max_by(F.struct(*columns), F.struct("file_name", "line_no"))
+    return valid.groupBy("transaction_id").agg(winner.alias("__w")).select("transaction_id", "__w.*")
+
+
 def stream_current_versions(lines: DataFrame, work_dir: str) -> KeyedBatchSink:
     """Run the validation stream until the source is caught up; return the keyed sink.
 
@@ -110,8 +118,7 @@ def stream_current_versions(lines: DataFrame, work_dir: str) -> KeyedBatchSink:
     _run(rejected.writeStream.format("parquet").option("path", f"{work_dir}/quarantine").outputMode("append"), f"{work_dir}/_checkpoints/quarantine")
 
     valid = parsed.where(F.col("reason").isNull()).select(*VALID_COLUMNS)
-    winner = F.max_by(F.struct(*[c for c in CURRENT_COLUMNS if c != "transaction_id"]), F.struct("file_name", "line_no"))
-    current = valid.groupBy("transaction_id").agg(winner.alias("__w")).select("transaction_id", "__w.*")
+    current = current_versions(valid, [c for c in CURRENT_COLUMNS if c != "transaction_id"])
     sink = KeyedBatchSink(f"{work_dir}/current", ["transaction_id"])
     _run(current.writeStream.outputMode("update").foreachBatch(sink), f"{work_dir}/_checkpoints/current")
     return sink
@@ -123,54 +130,23 @@ def read_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # --- daily totals with retractions ------------------------------------------------------------
 
-DELTA_SCHEMA = "transaction_date date, sales bigint, approved_sales bigint, online_sales bigint, list_total decimal(16,2)"
-VERSION_STATE_SCHEMA = "file_name string, line_no bigint, transaction_date date, approved boolean, online boolean, list_price decimal(16,2)"
-
-
-def _version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit -old/+new contributions when a sale's winning version changes."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["file_name", "line_no"]).iloc[-1]
-        if best is None or (top["file_name"], top["line_no"]) > (best["file_name"], best["line_no"]):
-            best = top
-    if best is None:
-        return
-    rows = []
-    if state.exists:
-        old = state.get
-        if (old[0], old[1]) >= (best["file_name"], best["line_no"]):
-            return
-        rows.append((old[2], -1, -int(bool(old[3])), -int(bool(old[4])), -Decimal(old[5])))
-    approved = best["order_status"] == "Approved"
-    online = bool(best["online_order"])
-    price = Decimal(best["list_price"])
-    rows.append((best["transaction_date"], 1, int(approved), int(online), price))
-    state.update((best["file_name"], int(best["line_no"]), best["transaction_date"], bool(approved), online, price))
-    yield pd.DataFrame(rows, columns=["transaction_date", "sales", "approved_sales", "online_sales", "list_total"])
-
 
 def stream_daily_totals(lines: DataFrame, work_dir: str) -> DeltaLogSink:
     """Run the daily-totals stream until caught up; return its delta log."""
     valid = parse_lines(lines).where(F.col("reason").isNull())
-    state_input = valid.select("transaction_id", "file_name", "line_no", "transaction_date", "order_status", "online_order", "list_price")
-    deltas = state_input.groupBy("transaction_id").applyInPandasWithState(
-        _version_deltas, DELTA_SCHEMA, VERSION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    sink = DeltaLogSink(f"{work_dir}/deltas")
-    _run(deltas.writeStream.outputMode("append").foreachBatch(sink), f"{work_dir}/_checkpoints/deltas")
+    versions = current_versions(valid, ["transaction_date", "order_status", "online_order", "list_price"])
+    sink = DeltaLogSink(f"{work_dir}/deltas", ["transaction_id"])
+    _run(versions.writeStream.outputMode("update").foreachBatch(sink), f"{work_dir}/_checkpoints/deltas")
     return sink
 
 
 def totals_from_deltas(deltas: DataFrame) -> DataFrame:
     """Daily totals: the sum of all signed deltas, dates whose sales net to zero left out."""
     totals = deltas.groupBy("transaction_date").agg(
-        F.sum("sales").cast("bigint").alias("sales"),
-        F.sum("approved_sales").cast("bigint").alias("approved_sales"),
-        F.sum("online_sales").cast("bigint").alias("online_sales"),
-        F.sum("list_total").cast("decimal(26,2)").alias("list_total"),
+        F.sum("sign").cast("bigint").alias("sales"),
+        F.sum(F.when(F.col("order_status") == "Approved", F.col("sign")).otherwise(0)).cast("bigint").alias("approved_sales"),
+        F.sum(F.when(F.col("online_order"), F.col("sign")).otherwise(0)).cast("bigint").alias("online_sales"),
+        F.sum(F.when(F.col("sign") > 0, F.col("list_price")).otherwise(-F.col("list_price"))).cast("decimal(26,2)").alias("list_total"),
     )
     return totals.where(F.col("sales") > 0)
 

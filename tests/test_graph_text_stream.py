@@ -145,3 +145,14 @@ def test_small_feed_files_share_a_micro_batch(spark, scratch):
     status = feed_stream.stream_feed_file_status(spark, scratch, os.path.join(scratch, "status"))
     assert {(r.file_name, r.reason, r.lines) for r in status.collect()} == {(f"f{i}.csv", "field_count", 1) for i in range(5)}
     assert len([name for name in os.listdir(os.path.join(scratch, "status", "file_status")) if name.startswith("batch_id=")]) == 1
+
+
+def test_daily_totals_retract_a_version_that_a_later_batch_replaces(spark, scratch):
+    sale = "1,7,3,{},true,{},Solex,Road,low,small,{},1.00"  # made up for this test
+    landing = os.path.join(scratch, "landing")
+    for name, line in (("a", sale.format("2017-01-01", "Approved", "10.00")), ("b", sale.format("2017-01-02", "Cancelled", "12.50"))):
+        spark.createDataFrame([(name, 2, line)], feed_stream.FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+        log = feed_stream.stream_daily_totals(feed_stream.feed_line_stream(spark, landing + "/*"), os.path.join(scratch, "work"))
+    assert sorted(r.sign for r in log.read(spark).collect()) == [-1, 1, 1]
+    totals = feed_stream.totals_from_deltas(log.read(spark)).collect()
+    assert [(str(r.transaction_date), r.sales, r.approved_sales, r.online_sales, str(r.list_total)) for r in totals] == [("2017-01-02", 1, 0, 1, "12.50")]
