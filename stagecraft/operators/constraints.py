@@ -67,7 +67,9 @@ def count_orphan_rows(child: DataFrame, parent: DataFrame, on: Sequence[str], pa
 
     The child is first reduced to one row per key with its row count (map-side
     partial aggregation), so a key holding a large share of the rows costs one row
-    in the anti-join's shuffle instead of all of its rows.
+    in the anti-join's shuffle instead of all of its rows. Both sides are then dealt out
+    by key already: broadcasting the parents would save no shuffle, but would hold all of
+    their keys in the driver where the size of a compressed table looks small.
     """
     on = list(on)
     per_key = (
@@ -75,7 +77,7 @@ def count_orphan_rows(child: DataFrame, parent: DataFrame, on: Sequence[str], pa
         .groupBy(*on)
         .agg(F.count(F.lit(1)).alias("__rows"))
     )
-    missing = check_foreign_key(per_key, parent, on, parent_on)
+    missing = check_foreign_key(per_key.hint("merge"), parent, on, parent_on)
     return missing.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("violations"))
 
 

@@ -61,12 +61,13 @@ def infer_missing_members(
     """Placeholder dimension rows for every non-NULL fact key the dimension lacks.
 
     Returns only the new rows. The fact side is reduced to distinct keys before the
-    anti-join, so a hot key contributes one row to the shuffle.
+    anti-join, so a hot key contributes one row to the shuffle. The distinct keys of both
+    sides are dealt out alike, so they are merged where they are and never broadcast.
     """
     fact_on = fact_on or on
     used = fact.where(F.col(fact_on).isNotNull()).select(F.col(fact_on).alias(on)).distinct()
     known = dimension.select(F.col(on).alias("__known")).distinct()
-    orphans = used.join(known, used[on] == known["__known"], "left_anti")
+    orphans = used.hint("merge").join(known, used[on] == known["__known"], "left_anti")
     return orphans.select(
         *[(F.col(on) if f.name == on else F.lit(defaults[f.name])).cast(f.dataType).alias(f.name) for f in dimension.schema.fields]
     )

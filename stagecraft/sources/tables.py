@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from stagecraft.session import new_work_dir
 from stagecraft.spec import TableSpec
 
 COMMIT_MARKER = "_commit"
@@ -71,6 +72,21 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def write_each(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write every table to its own path under ``folder`` and return them as written."""
+    written = {}
+    for name, df in tables.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        write_table(df, path)
+        written[name] = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written
+
+
+def build_once(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The same tables, computed once into a scratch folder instead of again for each check and writer."""
+    return write_each(tables, new_work_dir(spark, "built"))
+
+
 def write_tables_together(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
     """Write every table under ``folder`` and then the commit marker.
 

@@ -9,6 +9,7 @@ import re
 
 from conftest import data_root
 
+from stagecraft.operators.constraints import count_orphan_rows
 from stagecraft.operators.dependencies import ColumnSets
 from stagecraft.plans import feed, load, profiling
 
@@ -70,3 +71,8 @@ def test_groups_of_the_dependency_search_are_combined_before_the_shuffle(spark):
     assert re.search(r"HashAggregate \(\d+\)\n\s*\+- Exchange \(\d+\)\n\s*\+- \*? ?HashAggregate", plan)
     assert "SinglePartition" not in plan
     assert {r.x: r["count"] for r in groups.groupBy("x").count().collect()} == {0b011: 15, 0b001: 3}
+
+
+def test_reference_checks_never_broadcast_keys(spark):
+    keys = spark.range(10).toDF("k")
+    assert "BroadcastHashJoin" not in plan_of(count_orphan_rows(keys, keys, ["k"]))
