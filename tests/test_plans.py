@@ -9,7 +9,7 @@ import re
 
 from conftest import data_root
 
-from stagecraft.operators.constraints import count_orphan_rows
+from stagecraft.operators.constraints import count_orphan_rows, validate_tables
 from stagecraft.operators.dependencies import ColumnSets
 from stagecraft.plans import feed, load, profiling
 
@@ -76,3 +76,15 @@ def test_groups_of_the_dependency_search_are_combined_before_the_shuffle(spark):
 def test_reference_checks_never_broadcast_keys(spark):
     keys = spark.range(10).toDF("k")
     assert "BroadcastHashJoin" not in plan_of(count_orphan_rows(keys, keys, ["k"]))
+
+
+def checked_tables(monkeypatch, module) -> dict:
+    seen = {}
+    monkeypatch.setattr(module, "validate_tables", lambda tables, specs: seen.update(tables) or validate_tables(tables, specs))
+    return seen
+
+
+def test_a_load_checks_finished_tables(spark, scratch, monkeypatch):
+    seen = checked_tables(monkeypatch, load)
+    load.normalize_model(spark, os.path.join(data_root(), "sf0.001"), f"{scratch}/model")
+    assert len(seen) == 5 and not any("Join" in plan_of(df) for df in seen.values())
