@@ -212,6 +212,18 @@ def test_resume_after_stop_equals_one_shot_merge(spark, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_resumable_load_writes_the_whole_table_at_growing_distances(spark, scratch):
+    # made-up feed files: each corrects sale 1 and adds one sale
+    sale = "{},7,1,2026-01-01,true,Approved,Velo,Road,low,small,{}.00,"
+    files = {f"txn_20260101_{k:04}.csv": [sale.format(1, k), sale.format(100 + k, 5)] for k in range(1, 8)}
+    rows = [(name, i, line) for name, lines in files.items() for i, line in enumerate(["header", *lines], 1)]
+    staged = spark.createDataFrame([], TRANSACTION_ORIG.schema)
+    load = resume.ResumableFeedLoad(spark, staged, spark.createDataFrame(rows, feed.FEED_SCHEMA), f"{scratch}/state", snapshot_every=1)
+    assert load.run(stop_after=3) == 3 and load.run() == 4
+    assert [seq for seq, _, snapshot in load.applied() if snapshot] == [1, 2, 4]
+    assert {r.transaction_id: int(r.list_price) for r in load.current().collect()} == {1: 7} | {100 + k: 5 for k in range(1, 8)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_orphan_sales_match_python_reading(spark, scale):
     source = os.path.join(data_root(), scale)
