@@ -11,7 +11,7 @@ from conftest import data_root
 
 from stagecraft.operators.constraints import count_orphan_rows, validate_tables
 from stagecraft.operators.dependencies import ColumnSets
-from stagecraft.plans import feed, load, profiling, quarantine
+from stagecraft.plans import feed, load, profiling, quarantine, update
 
 
 def plan_of(df) -> str:
@@ -94,3 +94,9 @@ def test_a_load_with_quarantine_checks_finished_tables(spark, scratch, monkeypat
     seen = checked_tables(monkeypatch, quarantine)
     quarantine.load_with_quarantine(spark, os.path.join(data_root(), "sf0.001"), f"{scratch}/model")
     assert len(seen) == 5 and not any("Join" in plan_of(df) for df in seen.values())
+
+
+def test_an_update_checks_finished_tables(spark, scratch, monkeypatch):
+    seen = checked_tables(monkeypatch, update)
+    update.update_loaded_model(spark, os.path.join(data_root(), "sf0.001"), f"{scratch}/model")
+    assert len(seen) == 5 and not any("Join" in plan_of(df) for df in seen.values())
