@@ -78,6 +78,13 @@ def test_reference_checks_never_broadcast_keys(spark):
     assert "BroadcastHashJoin" not in plan_of(count_orphan_rows(keys, keys, ["k"]))
 
 
+def test_merging_the_feed_never_broadcasts_ids(spark):
+    source = os.path.join(data_root(), "sf0.001")
+    staged, valid = load.RetailLoad.from_dir(spark, source).staged_transactions, feed.valid_feed(spark, source)
+    for df in [feed.upsert_feed(staged, valid), feed.append_new_sales(staged, valid), feed.feed_placeholder_customers(spark, source)]:
+        assert "BroadcastHashJoin" not in plan_of(df)
+
+
 def checked_tables(monkeypatch, module) -> dict:
     seen = {}
     monkeypatch.setattr(module, "validate_tables", lambda tables, specs: seen.update(tables) or validate_tables(tables, specs))
