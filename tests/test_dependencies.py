@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from stagecraft.operators import dependencies
@@ -168,3 +170,18 @@ def test_dependencies_of_a_table_with_large_groups_match_exhaustive_search(spark
     cols, rows = ["a", "b", "c", "d", "e"], made_rows(seed)
     df = spark.createDataFrame(rows, "a int, b string, c int, d int, e int")
     assert set(discover_dependencies(df)) == brute_force(rows, cols)
+
+
+def test_rows_travel_packed_and_arrive_whole():
+    rng = np.random.default_rng(1)
+    often = rng.integers(-(1 << 62), 1 << 62, 3000)
+    values = np.array([rng.integers(-(1 << 62), 1 << 62, 20_000), *often[rng.integers(0, 3000, (7, 20_000))]])
+    known = [np.unique(column[:15_000]) for column in values]
+    known[1] = np.sort(often[:2500])  # so some values of this column are new
+    known[2] = known[2][:0]
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(20_000) % 3, pa.int32()), *map(pa.array, values)], ["b", *map(str, range(8))])
+    packed = pa.Table.from_batches(dependencies.pack_rows([batch.slice(0, 9000), batch.slice(9000)], known))
+    assert packed["b"].to_pylist() == [0, 1, 2]
+    for b in range(3):
+        assert (dependencies.unpack_rows(packed["packed"][b : b + 1].combine_chunks(), known) == values[:, b::3]).all()
+    assert 2 * packed.nbytes < values.nbytes
