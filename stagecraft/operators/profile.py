@@ -279,9 +279,13 @@ def key_uniqueness(df: DataFrame, table_name: str, column: str) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows, distinct rows, repeated distinct rows and surplus copies (NULL equals NULL)."""
+    """Rows, distinct rows, repeated distinct rows and surplus copies (NULL equals NULL).
+
+    Rows are compared by 128 bits of hashes, so that a task does not hold all its rows.
+    """
     cols = list(columns or df.columns)
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    row = [*[F.col(c).isNull() for c in cols], *cols]
+    groups = df.groupBy(F.xxhash64(*row).alias("h"), F.xxhash64(F.lit(1), *row).alias("g")).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -10,6 +10,7 @@ import re
 from conftest import data_root
 
 from stagecraft.operators.constraints import count_orphan_rows, validate_tables
+from stagecraft.operators import profile
 from stagecraft.operators.dependencies import ColumnSets
 from stagecraft.plans import feed, load, profiling, quarantine, update
 
@@ -78,6 +79,14 @@ def test_reference_checks_never_broadcast_keys(spark):
     assert "BroadcastHashJoin" not in plan_of(count_orphan_rows(keys, keys, ["k"]))
 
 
+def test_repeated_rows_are_counted_without_shuffling_them(spark):
+    df = spark.createDataFrame([("x", None), (None, "x"), (None, "x"), ("x", "x"), (None, None)], "a string, b string")
+    counted = profile.duplicate_rows(df, "t")
+    assert counted.first()[:] == ("t", 5, 4, 1, 1)
+    dealt_by = re.search(r"hashpartitioning\((.*?)\)", plan_of(counted)).group(1)
+    assert "a#" not in dealt_by and "b#" not in dealt_by
+
+
 def test_merging_the_feed_never_broadcasts_ids(spark):
     source = os.path.join(data_root(), "sf0.001")
     staged, valid = load.RetailLoad.from_dir(spark, source).staged_transactions, feed.valid_feed(spark, source)
