@@ -185,3 +185,21 @@ def test_rows_travel_packed_and_arrive_whole():
     for b in range(3):
         assert (dependencies.unpack_rows(packed["packed"][b : b + 1].combine_chunks(), known) == values[:, b::3]).all()
     assert 2 * packed.nbytes < values.nbytes
+
+
+def test_a_key_is_confirmed_without_sending_rows_to_groups(spark, monkeypatch):
+    sent = []
+    compare_groups = dependencies.ColumnSets._compare_groups
+    monkeypatch.setattr(dependencies.ColumnSets, "_compare_groups", lambda self, *given: sent.append(given) or compare_groups(self, *given))
+    monkeypatch.setattr(dependencies, "SAMPLE_ROWS", 100)
+    table = spark.range(5000).selectExpr("id", "id % 7 as a", "id % 11 as b")
+    assert dependencies.discover_keys(table) == [("id",)]
+    assert not sent
+    # One value twice, far apart and beyond the sample: the rows differ in b only.
+    twice = table.selectExpr("if(id = 4999, 2500, id) as id", "a", "b")
+    assert dependencies.discover_keys(twice) == [("b", "id")]
+
+
+def test_sorted_hashes_survive_packing():
+    for hashes in ([], [0], [5, 5, 2**64 - 1]):
+        assert dependencies.unpack_sorted(dependencies.pack_sorted(np.array(hashes, np.uint64))).tolist() == hashes
