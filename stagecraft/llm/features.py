@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,15 +111,35 @@ def in_fold(key: Column, fold: int, held_out: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % fold == held_out, F.lit(False))
 
 
+def pack_counts(pairs: bytes) -> bytes:
+    """Pairs of ascending buckets and counts in about a sixth of their size.
+
+    Buckets are written as steps from the one before, and the bytes of equal weight together.
+    """
+    numbers = np.frombuffer(pairs, np.uint32).reshape(-1, 2).copy()
+    numbers[1:, 0] -= numbers[:-1, 0].copy()
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack_counts(packed: Sequence[bytes]) -> list[np.ndarray]:
+    """The pairs of every text, as views of one array."""
+    cuts = np.cumsum([0, *(zstandard.frame_content_size(p) // 8 for p in packed)])
+    pairs = np.empty((cuts[-1], 2), np.uint32)
+    found = [pairs[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+    for mine, p in zip(found, packed):
+        mine.view(np.uint8)[:] = np.frombuffer(zstandard.decompress(p), np.uint8).reshape(8, -1).T
+        mine[:, 0] = np.cumsum(mine[:, 0], dtype=np.uint32)
+    return found
+
+
 def collect_counts(sample: DataFrame, features: Features) -> tuple[list[np.ndarray], np.ndarray]:
     """Feature counts and labels of a bounded sample, in the order of its ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pa.RecordBatch.from_arrays([b["doc_id"], features.counts(b["text"]), b["label"]], ["doc_id", "counts", "label"])
+            packed = pa.array([pack_counts(pairs) for pairs in features.counts(b["text"]).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([b["doc_id"], packed, b["label"]], ["doc_id", "counts", "label"])
 
     found = sample.mapInArrow(count, "doc_id long, counts binary, label int").toArrow()
-    # Views of Arrow's own buffers: the sample is held once.
-    pairs = [np.frombuffer(x.as_buffer(), np.uint32).reshape(-1, 2) for x in found["counts"]]
-    order = np.argsort(found["doc_id"].to_numpy())
-    return [pairs[i] for i in order], found["label"].to_numpy().astype(np.float32)[order]
+    packed, order = found["counts"].to_pylist(), np.argsort(found["doc_id"].to_numpy())
+    return unpack_counts([packed[i] for i in order]), found["label"].to_numpy().astype(np.float32)[order]
